@@ -58,19 +58,20 @@ def corpus_size(documents: DataFrame, doc: str = "doc_id", by: Sequence[str] = (
                         F.coalesce(F.col(override), n_found).cast("long").alias("n_docs"))
 
 
-def _attach_sizes(frame: DataFrame, sizes: DataFrame, by: Sequence[str]) -> DataFrame:
-    # One row per corpus: the registry bounds its size, so it is always safe to broadcast.
-    small = F.broadcast(sizes.select(*by, "n_docs"))
-    if by:
-        return frame.join(small, list(by))
-    return frame.crossJoin(small)
+def _attach_sizes(frame: DataFrame, sizes: DataFrame, by: Sequence[str], bounded: bool = True) -> DataFrame:
+    # One row per corpus. When corpora come from a registry their number is bounded, so the
+    # table is broadcast outright; otherwise adaptive execution decides from its real size.
+    small = sizes.select(*by, "n_docs")
+    if not by:
+        return frame.crossJoin(F.broadcast(small))
+    return frame.join(F.broadcast(small) if bounded else small, list(by))
 
 
 def idf_table(doc_freq: DataFrame, sizes: DataFrame, by: Sequence[str] = (),
-              real_division: bool = False) -> DataFrame:
+              real_division: bool = False, bounded_corpora: bool = True) -> DataFrame:
     """``by..., term, df, n_docs, idf``."""
     idf = real_idf("n_docs", "df") if real_division else integer_idf("n_docs", "df")
-    return _attach_sizes(doc_freq, sizes, by).select(*by, "term", "df", "n_docs", idf.alias("idf"))
+    return _attach_sizes(doc_freq, sizes, by, bounded_corpora).select(*by, "term", "df", "n_docs", idf.alias("idf"))
 
 
 def weight_postings(counts: DataFrame, idf: DataFrame, doc: str = "doc_id",
@@ -107,6 +108,6 @@ def tfidf_from_frequencies(tf_rows: DataFrame, doc: str = "doc_id", by: Sequence
     counts = tf_rows.select(*by, "term", doc, "tf")
     doc_freq = counts.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("df"))
     sizes = corpus_size(counts.select(*by, doc), doc, by)
-    idf = idf_table(doc_freq, sizes, by)
+    idf = idf_table(doc_freq, sizes, by, bounded_corpora=False)
     joined = counts.join(idf.select(*by, "term", "idf"), [*by, "term"])
     return joined.select(*by, "term", doc, (F.col("tf") * F.col("idf")).alias("tfidf"))
