@@ -66,6 +66,11 @@ def request_words(requests: DataFrame, key: str = "request_id", text: str = "que
             .select(key, (F.col("_pos") + 1).cast("long").alias("word_no"), "term"))
 
 
+def query_word_array_col(text: str = "query_text"):
+    """The query words of a text column as an array."""
+    return query_word_array(F.col(text))
+
+
 def normalized_query(text: str = "query_text"):
     """The query as the search sees it: its words joined by single spaces (null if none)."""
     words = query_word_array(F.col(text))
