@@ -30,3 +30,16 @@ def tokens(corpus: DataFrame, keys: Sequence[str], text: str = "text") -> DataFr
     """One row per token occurrence, ``keys..., term``, straight from the text."""
     per_line = corpus.select(*keys, F.explode(line_array(F.col(text))).alias("_line"))
     return per_line.select(*keys, F.explode(token_array(F.col("_line"))).alias("term"))
+
+
+def spread(frame: DataFrame, per_core: int = 4) -> DataFrame:
+    """Spread a scanned table over more tasks before tokenizing, only when it has too few.
+
+    A small table stored as one row group arrives as one or two partitions, and a few very long
+    documents then hold up a single task. Large inputs already have many partitions and are
+    left alone, so this never adds a shuffle at scale.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= 2 * cores:
+        return frame
+    return frame.repartition(per_core * cores)

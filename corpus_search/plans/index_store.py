@@ -45,16 +45,20 @@ def write_sorted(frame: DataFrame, dest: str, keys=("corpus_id", "term", DOC)) -
     """Write ``frame`` as Parquet range-partitioned and sorted by ``keys``."""
     spark = frame.sparkSession
     keys = [k for k in keys if k in frame.columns]
+    if not keys:
+        frame.write.mode("errorifexists").parquet(dest)
+        return
     (frame.repartitionByRange(_partitions(spark), *keys[:2]).sortWithinPartitions(*keys)
      .write.mode("errorifexists").parquet(dest))
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+            keys=("corpus_id", "term", DOC)) -> str:
     """Write ``tables`` (name -> DataFrame) as one new version and make it current atomically."""
     version = _version_name()
     staged = f"{root}/staging/{version}"
     for name, frame in tables.items():
-        write_sorted(frame, f"{staged}/{name}")
+        write_sorted(frame, f"{staged}/{name}", keys)
     storage.write_marker(spark, f"{staged}/{STAGE_MARKER}", version)
     target = f"{root}/published/{version}"
     if not storage.rename(spark, staged, target):

@@ -20,7 +20,7 @@ from corpus_search.sources.tables import read_table
 
 def table_index(corpus: DataFrame, doc: str, text: str) -> DataFrame:
     """``term, doc, tfidf`` for a table whose rows are (parts of) documents."""
-    token_rows = tok.tokens(corpus.where(F.col(doc).isNotNull()), [doc], text)
+    token_rows = tok.tokens(tok.spread(corpus.where(F.col(doc).isNotNull())), [doc], text)
     return w.tfidf_index(token_rows, corpus.select(doc).where(F.col(doc).isNotNull()), doc)
 
 
