@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corpus_search.functions.text import line_array, token_array
 from corpus_search.operators import search as search_ops
-from corpus_search.operators import stats
+from corpus_search.operators import duplicates, postings, sketches, stats
 from corpus_search.operators import tokenize as tok
 from corpus_search.operators import weights as w
 from corpus_search.operators.rank import rank, top_k
@@ -226,3 +226,36 @@ def df_histogram_of_corpora(spark: SparkSession, folder: str) -> DataFrame:
 def top_terms_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's ten highest-weighted terms."""
     return stats.top_terms(tfidf_of_corpora(spark, folder), 10, DOC, BY)
+
+
+def vocabulary_size_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """corpus_id, n_terms_estimate: distinct terms per registered corpus from a sketch."""
+    listing, corpora = _inputs(spark, folder)
+    return sketches.vocabulary_size(corpus_tokens(corpus_texts(listing)), BY, corpora)
+
+
+def df_quantile_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """corpus_id, quantile, df_value: approximate quantiles of document frequency."""
+    return sketches.df_quantiles(document_frequencies_of_corpora(spark, folder), BY)
+
+
+def document_frequency_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """corpus_id, term, df_estimate."""
+    counts = corpus_counts(corpus_texts(read_table(spark, folder, "corpus_files")))
+    return sketches.estimated_document_frequency(counts, BY)
+
+
+def heavy_terms_of_corpora(spark: SparkSession, folder: str) -> DataFrame:
+    """corpus_id, term, cf_estimate for terms holding at least 0.1% of a corpus's tokens."""
+    return sketches.heavy_terms(corpus_tokens(corpus_texts(read_table(spark, folder, "corpus_files"))), 0.001, BY)
+
+
+def exact_duplicates_of_corpora(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents of a corpus with identical term counts, grouped."""
+    counts = corpus_counts(corpus_texts(read_table(spark, folder, "corpus_files")))
+    return duplicates.exact_duplicates(counts, DOC, BY)
+
+
+def posting_lists_of_corpora(spark: SparkSession, folder: str) -> DataFrame:
+    """corpus_id, term, df, postings: each term's documents and weights in one row."""
+    return postings.posting_lists(tfidf_of_corpora(spark, folder), DOC, BY)

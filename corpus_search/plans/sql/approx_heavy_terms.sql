@@ -1,0 +1,5 @@
+-- uses: corpus_index_prefix
+SELECT c.corpus_id, c.term, c.cf AS cf_estimate
+FROM (SELECT corpus_id, term, sum(cnt) AS cf FROM counts GROUP BY ALL) c
+JOIN (SELECT corpus_id, sum(cnt) AS total FROM counts GROUP BY ALL) t USING (corpus_id)
+WHERE c.cf >= 0.001 * t.total

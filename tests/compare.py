@@ -26,6 +26,12 @@ def spark_rows(df, columns: list[str]) -> list[tuple]:
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -36,7 +42,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, v) for v in row)
+    return tuple((0, "") if v is None else (1, repr(v) if isinstance(v, tuple) else v) for v in row)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], tol: float = 1e-6):
@@ -44,8 +50,12 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], tol: float = 1e
     a = sorted(actual, key=_key)
     e = sorted(expected, key=_key)
     for x, y in zip(a, e):
-        for u, v in zip(x, y):
-            if isinstance(u, float) and isinstance(v, float):
-                assert math.isclose(u, v, rel_tol=tol, abs_tol=tol), (x, y)
-            else:
-                assert u == v, (x, y)
+        assert _close(x, y, tol), (x, y)
+
+
+def _close(u, v, tol) -> bool:
+    if isinstance(u, tuple) and isinstance(v, tuple):
+        return len(u) == len(v) and all(_close(a, b, tol) for a, b in zip(u, v))
+    if isinstance(u, float) and isinstance(v, float):
+        return math.isclose(u, v, rel_tol=tol, abs_tol=tol)
+    return u == v
