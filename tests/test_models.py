@@ -48,3 +48,22 @@ def test_accuracy_on_labelled_documents(spark, tables):
     assert right / total >= 0.8
     assert spark.read.parquet(f"{model_dir}/terms").count() > 0
     assert predictions.where(~F.col("topic").isin(*model_jobs.TOPICS)).count() == 0
+
+
+def test_kmeans_assignment_is_converged(spark, small_tables):
+    from corpus_search.operators import cluster
+    from corpus_search.plans import listing_jobs
+    assignment, centroid_dir = model_jobs.document_clusters(spark, small_tables)
+    vectors = cluster.unit_vectors(listing_jobs.tfidf_of_corpora(spark, small_tables))
+    cents = spark.read.parquet(centroid_dir)
+    cos = cluster.cosines(vectors, cents, "doc_id", ["corpus_id"])
+    own = (cos.join(assignment, ["corpus_id", "doc_id", "cluster"], "right")
+           .select("corpus_id", "doc_id", F.coalesce("cos", F.lit(0.0)).alias("own")))
+    best = cos.groupBy("corpus_id", "doc_id").agg(F.max("cos").alias("best"))
+    bad = own.join(best, ["corpus_id", "doc_id"], "left").where(F.col("own") < F.coalesce("best", F.lit(0.0)) - 1e-6)
+    assert bad.count() == 0
+    per_corpus = assignment.groupBy("corpus_id").agg(F.count_distinct("cluster").alias("n"), F.count("*").alias("docs"))
+    assert per_corpus.where(F.col("n") != 6).count() == 0
+    with_vectors = vectors.select("corpus_id", "doc_id").distinct().groupBy("corpus_id").count()
+    expected = {r.corpus_id: r["count"] for r in with_vectors.collect() if r["count"] >= 6}
+    assert {r.corpus_id: r.docs for r in per_corpus.collect()} == expected
