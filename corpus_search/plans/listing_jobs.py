@@ -259,3 +259,15 @@ def exact_duplicates_of_corpora(spark: SparkSession, folder: str) -> DataFrame:
 def posting_lists_of_corpora(spark: SparkSession, folder: str) -> DataFrame:
     """corpus_id, term, df, postings: each term's documents and weights in one row."""
     return postings.posting_lists(tfidf_of_corpora(spark, folder), DOC, BY)
+
+
+def near_duplicate_groups_of_corpora(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by term-set Jaccard similarity of at least 0.8, chains included."""
+    counts = corpus_counts(corpus_texts(read_table(spark, folder, "corpus_files")))
+    return duplicates.near_duplicate_groups(counts, 0.8, DOC, BY)
+
+
+def near_duplicate_pairs_of_corpora(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of documents whose term sets have Jaccard similarity of at least 0.9."""
+    counts = corpus_counts(corpus_texts(read_table(spark, folder, "corpus_files")))
+    return duplicates.near_duplicate_pairs(counts, 0.9, DOC, BY)
