@@ -95,8 +95,21 @@ def tfidf_index(token_rows: DataFrame, documents: DataFrame, doc: str = "doc_id"
     """
     counts = term_counts(token_rows, doc, by)
     sizes = corpus_size(documents, doc, by, corpora)
-    idf = idf_table(document_frequency(counts, by), sizes, by, real_division)
-    return weight_postings(counts, idf, doc, by)
+    return weigh_counts(counts, document_frequency(counts, by), sizes, doc, by, real_division)
+
+
+def weigh_counts(counts: DataFrame, doc_freq: DataFrame, sizes: DataFrame, doc: str = "doc_id",
+                 by: Sequence[str] = (), real_division: bool = False, bounded_corpora: bool = True) -> DataFrame:
+    """``by..., term, doc, tfidf`` from counts, document frequencies and corpus sizes.
+
+    Postings meet df on the term first (an aggregate's output, whose measured size lets
+    adaptive execution broadcast it when small and shuffle-join otherwise), and N afterwards
+    through the one-row-per-corpus table.
+    """
+    with_df = counts.join(doc_freq.select(*by, "term", "df"), [*by, "term"])
+    with_n = _attach_sizes(with_df, sizes, by, bounded_corpora)
+    idf = real_idf("n_docs", "df") if real_division else integer_idf("n_docs", "df")
+    return with_n.select(*by, "term", doc, (log_tf(F.col("cnt")) * idf).alias("tfidf"))
 
 
 def tfidf_from_frequencies(tf_rows: DataFrame, doc: str = "doc_id", by: Sequence[str] = ()) -> DataFrame:

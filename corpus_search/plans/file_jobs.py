@@ -33,5 +33,4 @@ def file_index(spark: SparkSession, paths, n_docs: int | None = None) -> DataFra
     sizes = w.corpus_size(documents, "doc_id")
     if n_docs is not None:
         sizes = spark.createDataFrame([(n_docs, n_docs)], "n_docs_found long, n_docs long")
-    idf = w.idf_table(w.document_frequency(counts), sizes)
-    return w.weight_postings(counts, idf, "doc_id")
+    return w.weigh_counts(counts, w.document_frequency(counts), sizes, "doc_id")

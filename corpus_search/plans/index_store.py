@@ -212,8 +212,7 @@ def merge_listing(listing_rows: DataFrame, corpora: DataFrame | None, root: str)
         reweighed = doc_counts.join(touched_corpora, list(BY), "left_semi")
         old_index = spark.read.parquet(f"{previous}/index")
         untouched = old_index.join(touched_corpora, list(BY), "left_anti")
-    idf = w.idf_table(w.document_frequency(reweighed, BY), sizes, BY)
-    index = w.weight_postings(reweighed, idf, DOC, BY)
+    index = w.weigh_counts(reweighed, w.document_frequency(reweighed, BY), sizes, DOC, BY)
     if untouched is not None:
         index = untouched.unionByName(index)
     return publish(spark, root, {"paths": paths, "path_counts": path_counts,

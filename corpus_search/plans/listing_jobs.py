@@ -55,8 +55,8 @@ def corpus_sizes(texts: DataFrame, corpora: DataFrame | None) -> DataFrame:
 def corpus_index(texts: DataFrame, corpora: DataFrame | None, real_division: bool = False) -> DataFrame:
     """``corpus_id, term, doc_id, tfidf`` for every corpus."""
     counts = corpus_counts(texts)
-    idf = w.idf_table(w.document_frequency(counts, BY), corpus_sizes(texts, corpora), BY, real_division)
-    return w.weight_postings(counts, idf, DOC, BY)
+    return w.weigh_counts(counts, w.document_frequency(counts, BY), corpus_sizes(texts, corpora), DOC, BY,
+                          real_division)
 
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -180,8 +180,7 @@ def union_of_corpora_index(spark: SparkSession, folder: str, corpus_ids=(2, 3))
     texts = corpus_texts(read_table(spark, folder, "corpus_files")).where(F.col("corpus_id").isin(*corpus_ids))
     counts = w.term_counts(tok.tokens(texts, [DOC], "content"), DOC)
     sizes = w.corpus_size(texts.select(DOC), DOC)
-    idf = w.idf_table(w.document_frequency(counts), sizes)
-    return w.weight_postings(counts, idf, DOC)
+    return w.weigh_counts(counts, w.document_frequency(counts), sizes, DOC)
 
 
 def duplicate_names_of_corpora(spark: SparkSession, folder: str) -> DataFrame:
