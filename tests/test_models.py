@@ -67,3 +67,16 @@ def test_kmeans_assignment_is_converged(spark, small_tables):
     with_vectors = vectors.select("corpus_id", "doc_id").distinct().groupBy("corpus_id").count()
     expected = {r.corpus_id: r["count"] for r in with_vectors.collect() if r["count"] >= 6}
     assert {r.corpus_id: r.docs for r in per_corpus.collect()} == expected
+
+
+def test_topic_mixtures_are_distributions(spark, small_tables):
+    mixtures, terms_dir = model_jobs.latent_topics(spark, small_tables, k=3)
+    rows = mixtures.collect()
+    assert rows
+    for r in rows:
+        assert len(r.topic_distribution) == 3
+        assert abs(sum(r.topic_distribution) - 1.0) < 1e-6
+        assert r.topic_distribution[r.top_topic] == max(r.topic_distribution)
+    keys = [(r.corpus_id, r.doc_id) for r in rows]
+    assert len(keys) == len(set(keys))
+    assert spark.read.parquet(terms_dir).where(F.col("position") == 1).count() > 0
