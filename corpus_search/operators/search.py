@@ -77,6 +77,19 @@ def normalized_query(text: str = "query_text"):
     return F.when(F.size(words) > 0, F.array_join(words, " "))
 
 
+def query_key(text: str = "query_text") -> list:
+    """Two 64-bit hashes of the normalized query, used as its key while scoring.
+
+    Fixed-size keys keep long queries out of the shuffled rows; with 128 bits two distinct
+    queries collide with negligible probability even among billions.
+    """
+    normal = normalized_query(text)
+    return [F.xxhash64(F.lit(1), normal).alias("_q1"), F.xxhash64(F.lit(2), normal).alias("_q2")]
+
+
+QUERY_KEY = ["_q1", "_q2"]
+
+
 def batch_search(index: DataFrame, requests: DataFrame, doc: str = "doc_id",
                  by: Sequence[str] = ("corpus_id",), key: str = "request_id",
                  text: str = "query_text", weight: str = "tfidf") -> DataFrame:
@@ -87,19 +100,25 @@ def batch_search(index: DataFrame, requests: DataFrame, doc: str = "doc_id",
     the requests; a popular query costs the same as a rare one until that final join.
     """
     scored = score_distinct_queries(index, requests, doc, by, text, weight)
-    asked = (distinct_requests(requests, key)
-             .select(key, *by, normalized_query(text).alias("_query"))
-             .where(F.col("_query").isNotNull()))
-    return asked.join(scored, [*by, "_query"]).select(key, *by, doc, "score")
+    return keyed_requests(requests, by, key, text).join(scored, [*by, *QUERY_KEY]).select(key, *by, doc, "score")
+
+
+def keyed_requests(requests: DataFrame, by: Sequence[str] = ("corpus_id",), key: str = "request_id",
+                   text: str = "query_text") -> DataFrame:
+    """Distinct requests with at least one query word, with their query key."""
+    return (distinct_requests(requests, key)
+            .where(normalized_query(text).isNotNull())
+            .select(key, *by, *query_key(text)))
 
 
 def score_distinct_queries(index: DataFrame, requests: DataFrame, doc: str = "doc_id",
                            by: Sequence[str] = ("corpus_id",), text: str = "query_text",
                            weight: str = "tfidf") -> DataFrame:
-    """``by..., _query, doc, score`` for each distinct normalized query of each corpus."""
-    queries = (requests.select(*by, normalized_query(text).alias("_query"))
-               .where(F.col("_query").isNotNull()).distinct())
-    words = (queries.select(*by, "_query", F.explode(F.split("_query", " ")).alias("term"))
-             .groupBy(*by, "_query", "term").agg(F.count(F.lit(1)).alias("times")))
+    """``by..., _q1, _q2, doc, score`` for each distinct normalized query of each corpus."""
+    queries = (requests.where(normalized_query(text).isNotNull())
+               .select(*by, *query_key(text), query_word_array(F.col(text)).alias("_words"))
+               .dropDuplicates([*by, *QUERY_KEY]))
+    words = (queries.select(*by, *QUERY_KEY, F.explode("_words").alias("term"))
+             .groupBy(*by, *QUERY_KEY, "term").agg(F.count(F.lit(1)).alias("times")))
     hits = words.join(index.select(*by, "term", doc, weight), [*by, "term"])
-    return hits.groupBy(*by, "_query", doc).agg(F.sum(F.col(weight) * F.col("times")).alias("score"))
+    return hits.groupBy(*by, *QUERY_KEY, doc).agg(F.sum(F.col(weight) * F.col("times")).alias("score"))
