@@ -26,6 +26,15 @@ TOKEN = (
     r"|^[ \t\x0B\f]+\z"
 )
 
+# The same tokens found in a whole text at once: line starts and ends are positions next to a
+# CR or LF (or the ends of the text), and no token contains a line break.
+TEXT_TOKEN = (
+    r"[\p{L}\p{Nd}_][\p{L}\p{Nd}_\p{Mn}]*"
+    r"|(?:(?<![^\r\n])[ \t\x0B\f]*)?[^\p{L}\p{Nd}_ \t\x0B\f\r\n]"
+    r"(?:[^\p{L}\p{Nd}_\r\n]*[^\p{L}\p{Nd}_ \t\x0B\f\r\n])?(?:[ \t\x0B\f]+(?![^\r\n]))?"
+    r"|(?<![^\r\n])[ \t\x0B\f]+(?![^\r\n])"
+)
+
 # A byte-order mark at the very start of a text is dropped before splitting into lines.
 _LEADING_BOM = "^\ufeff"
 _FINAL_BREAK = r"(?:\r\n|\r|\n)\z"
@@ -47,6 +56,12 @@ def token_array(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(TOKEN), 0)
 
 
+def text_token_array(text: Column) -> Column:
+    """The tokens of a whole text, line by line, without building the lines first."""
+    body = F.regexp_replace(text, _LEADING_BOM, "")
+    return F.regexp_extract_all(F.lower(body), F.lit(TEXT_TOKEN), 0)
+
+
 def query_word_array(query: Column) -> Column:
     """Query words: lower-cased, split on single spaces, empty pieces dropped, repeats kept."""
     return F.filter(F.split(F.lower(query), " ", -1), lambda w: w != "")

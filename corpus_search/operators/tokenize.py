@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpus_search.functions.text import line_array, token_array
+from corpus_search.functions.text import line_array, text_token_array, token_array
 
 
 def lines(corpus: DataFrame, keys: Sequence[str], text: str = "text") -> DataFrame:
@@ -27,9 +27,12 @@ def line_tokens(line_rows: DataFrame, keys: Sequence[str], line: str = "line") -
 
 
 def tokens(corpus: DataFrame, keys: Sequence[str], text: str = "text") -> DataFrame:
-    """One row per token occurrence, ``keys..., term``, straight from the text."""
-    per_line = corpus.select(*keys, F.explode(line_array(F.col(text))).alias("_line"))
-    return per_line.select(*keys, F.explode(token_array(F.col("_line"))).alias("term"))
+    """One row per token occurrence, ``keys..., term``, straight from the text.
+
+    The whole text is cut in one pass with a line-aware pattern (the same tokens as cutting
+    each line separately), which saves building and exploding the lines.
+    """
+    return corpus.select(*keys, F.explode(text_token_array(F.col(text))).alias("term"))
 
 
 def spread(frame: DataFrame, per_core: int = 4) -> DataFrame:

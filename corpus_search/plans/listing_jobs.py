@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpus_search.functions.text import line_array, token_array
+from corpus_search.functions.text import line_array, text_token_array
 from corpus_search.operators import search as search_ops
 from corpus_search.operators import duplicates, postings, sketches, stats
 from corpus_search.operators import tokenize as tok
@@ -88,10 +88,8 @@ def tokens_of_corpora(spark: SparkSession, folder: str) -> DataFrame:
 def documents_of_corpora(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document with its file, line, token and distinct-term counts."""
     texts = corpus_texts(read_table(spark, folder, "corpus_files"))
-    per_line_tokens = F.transform(line_array(F.col("content")), lambda line: F.size(token_array(line)))
     per_file = texts.select(*BY, DOC, F.size(line_array(F.col("content"))).alias("_lines"),
-                            F.aggregate(per_line_tokens, F.lit(0).cast("long"),
-                                        lambda acc, n: acc + n).alias("_tokens"))
+                            F.coalesce(F.size(text_token_array(F.col("content"))), F.lit(0)).cast("long").alias("_tokens"))
     files = per_file.groupBy(*BY, DOC).agg(F.count(F.lit(1)).alias("n_files"),
                                            F.sum("_lines").cast("long").alias("n_lines"),
                                            F.sum("_tokens").cast("long").alias("n_tokens"))

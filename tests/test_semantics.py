@@ -129,3 +129,16 @@ def test_counts_sum_to_tokens_and_df_bounded(spark):
     assert counts.agg(F.sum("cnt")).first()[0] == token_rows.count()
     doc_freq = w.document_frequency(counts)
     assert doc_freq.where((F.col("df") < 1) | (F.col("df") > 8)).count() == 0
+
+
+def test_whole_text_tokens_equal_line_by_line_tokens(spark):
+    # Made-up texts mixing line ends, edge whitespace, punctuation runs and a leading mark.
+    texts = ["﻿  \"Hi\"  \r\n  a  b  \r   \n\n--- ***\nend.", "x\r\r\ny ,\t;z  ", "", None,
+             "\ta\t\n\t\n.\r\n", "one line", "é́té ü_x\n" * 3]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    from corpus_search.functions.text import text_token_array
+    per_line = F.flatten(F.transform(line_array(F.col("t")), lambda line: token_array(line)))
+    rows = frame.select(F.coalesce(text_token_array(F.col("t")), F.array().cast("array<string>")).alias("a"),
+                        per_line.alias("b")).collect()
+    for r in rows:
+        assert r.a == r.b
