@@ -6,6 +6,7 @@
     python -m corpus_search.plans.cli build-tables-index --tables DIR --out ROOT
     python -m corpus_search.plans.cli search --index DIR --query "WORDS" --out DIR
     python -m corpus_search.plans.cli rank --scores DIR --out DIR
+    python -m corpus_search.plans.cli search-and-rank --tables DIR --query "WORDS" --out DIR
 
 INPUT is a folder, glob or file of text files (one document per base name). Text outputs use
 ``term#####doc<TAB>value`` and ``doc<TAB>score`` lines and refuse an existing destination.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from corpus_search.operators import search as search_ops
 from corpus_search.operators.rank import rank
-from corpus_search.plans import file_jobs, index_store, listing_jobs
+from corpus_search.plans import export_jobs, file_jobs, index_store, listing_jobs
 from corpus_search.session import build_session
 from corpus_search.sources import text_export as te
 from corpus_search.sources import text_import as ti
@@ -83,6 +84,12 @@ def rank_scores(spark, scores_path, out):
                    out, by=())
 
 
+def search_and_rank(spark, tables, query, out):
+    """Index every corpus (stored under ``out/index``), then write scores and the ranking."""
+    build_tables_index(spark, tables, f"{out}/index")
+    export_jobs.write_search(spark, tables, out, query)
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="corpus-search")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -106,6 +113,10 @@ def main(argv=None) -> int:
     p = sub.add_parser("rank")
     p.add_argument("--scores", required=True)
     p.add_argument("--out", required=True)
+    p = sub.add_parser("search-and-rank")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--query", required=True)
+    p.add_argument("--out", required=True)
     args = parser.parse_args(argv)
     spark = build_session()
     if args.command == "count-words":
@@ -120,6 +131,8 @@ def main(argv=None) -> int:
         search(spark, args.index, args.query, args.out)
     elif args.command == "rank":
         rank_scores(spark, args.scores, args.out)
+    elif args.command == "search-and-rank":
+        search_and_rank(spark, args.tables, args.query, args.out)
     return 0
 
 

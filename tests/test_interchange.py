@@ -98,3 +98,19 @@ def test_round_trip_of_corpus_index(spark, small_tables, scratch):
     joined = back.alias("b").join(safe.alias("s"), ["corpus_id", "term", "doc_id"])
     assert joined.where(F.abs(F.col("b.tfidf") - F.col("s.tfidf")) > 1e-12).count() == 0
     assert joined.count() == safe.count()
+
+
+def test_search_export_writes_every_corpus(spark, small_tables, scratch):
+    from corpus_search.plans import export_jobs
+    dest = os.path.join(scratch, "search")
+    export_jobs.write_search(spark, small_tables, dest)
+    corpora = {r.corpus_id for r in spark.read.parquet(f"{small_tables}/corpora.parquet").collect()}
+    for kind in ("scores", "ranking"):
+        folders = {n for n in os.listdir(os.path.join(dest, kind)) if n.startswith("corpus_id=")}
+        assert folders == {f"corpus_id={c}" for c in corpora}
+    ranked = jobs.ranking_lines_of_corpora(spark, small_tables).where(F.col("corpus_id") == 1).orderBy("line_no")
+    folder = os.path.join(dest, "ranking", "corpus_id=1")
+    text = "".join(open(os.path.join(folder, n)).read() for n in sorted(os.listdir(folder)) if n.startswith("part-"))
+    assert text == "".join(r.line + "\n" for r in ranked.collect())
+    with pytest.raises(FileExistsError):
+        export_jobs.write_search(spark, small_tables, dest)
