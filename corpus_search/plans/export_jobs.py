@@ -50,3 +50,21 @@ def write_run_rankings(spark: SparkSession, folder: str, dest: str) -> None:
     out = ranked.select("run_id", F.col("position").alias("line_no"),
                         F.concat(F.col("doc_id"), F.lit("\t"), F.col("score").cast("string")).alias("line"))
     te.write_lines(out, f"{dest}/rankings", by=("run_id",))
+
+
+def store_imported_term_frequencies(spark: SparkSession, folder: str, dest: str) -> None:
+    """Typed postings under ``dest/postings`` (sorted by run and term), bad lines under
+    ``dest/quarantine`` with their line_id and reason."""
+    lines = read_table(spark, folder, "tf_export_lines")
+    ti.posting_rejects(lines).write.mode("errorifexists").parquet(f"{dest}/quarantine")
+    postings = ti.import_term_frequencies(lines)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    (postings.repartitionByRange(n, "export_id", "term").sortWithinPartitions("export_id", "term", "doc_id")
+     .write.mode("errorifexists").parquet(f"{dest}/postings"))
+
+
+def store_imported_scores(spark: SparkSession, folder: str, dest: str) -> None:
+    """Typed scores under ``dest/scores``, bad lines under ``dest/quarantine``."""
+    lines = read_table(spark, folder, "score_export_lines")
+    ti.score_rejects(lines).write.mode("errorifexists").parquet(f"{dest}/quarantine")
+    ij.imported_scores(spark, folder).write.mode("errorifexists").parquet(f"{dest}/scores")

@@ -268,3 +268,11 @@ def near_duplicate_pairs_of_corpora(spark: SparkSession, folder: str) -> DataFra
     """Pairs of documents whose term sets have Jaccard similarity of at least 0.9."""
     counts = corpus_counts(corpus_texts(read_table(spark, folder, "corpus_files")))
     return duplicates.near_duplicate_pairs(counts, 0.9, DOC, BY)
+
+
+def unknown_change_kinds_of_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing rows whose change kind is not add, modify or delete (a validation report).
+
+    Such rows are not deletes, so they are kept like modifications when they are a path's latest.
+    """
+    return lst.unknown_change_kinds(read_table(spark, folder, "corpus_files"))

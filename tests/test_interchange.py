@@ -114,3 +114,20 @@ def test_search_export_writes_every_corpus(spark, small_tables, scratch):
     assert text == "".join(r.line + "\n" for r in ranked.collect())
     with pytest.raises(FileExistsError):
         export_jobs.write_search(spark, small_tables, dest)
+
+
+def test_imports_are_stored_with_quarantine(spark, small_tables, scratch):
+    from corpus_search.plans import export_jobs
+    dest = os.path.join(scratch, "imports")
+    export_jobs.store_imported_term_frequencies(spark, small_tables, dest)
+    stored = spark.read.parquet(f"{dest}/postings")
+    assert stored.count() == jobs.imported_term_frequencies(spark, small_tables).count()
+    assert set(stored.columns) == {"export_id", "term", "doc_id", "tf", "line_id"}
+    quarantined = spark.read.parquet(f"{dest}/quarantine")
+    assert quarantined.count() == jobs.rejected_term_frequency_lines(spark, small_tables).count()
+
+
+def test_unknown_change_kinds_are_reported(spark):
+    from corpus_search.sources import listing
+    rows = spark.createDataFrame([(1, "add"), (2, "rename"), (3, "delete")], "version_id long, change_kind string")
+    assert [r.version_id for r in listing.unknown_change_kinds(rows).collect()] == [2]
