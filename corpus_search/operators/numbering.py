@@ -6,8 +6,8 @@ range-sorted across all partitions instead; each row's place in the global order
 its partition's offset (one small row per partition) plus its index inside the partition, and
 its number in the group is that place minus the group's first place.
 
-Numbering is a barrier: the sorted rows are written once to the checkpoint folder when the
-function is called.
+Numbering is a barrier: the sorted rows are written once to the shared checkpoint folder when
+the function is called.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpus_search.session import checkpoint_root
+from corpus_search.session import work_dir
 
 
 def number_rows(frame: DataFrame, by: Sequence[str], order: Sequence[Column],
@@ -25,10 +25,10 @@ def number_rows(frame: DataFrame, by: Sequence[str], order: Sequence[Column],
     """Add ``name`` = 1, 2, ... within each ``by`` group following ``order``.
 
     ``by`` plus ``order`` must identify each row, so that the order is total and every
-    recomputation numbers the rows the same way. The sorted rows are checkpointed to the shared
-    checkpoint folder before they are read twice (for partition sizes and for the numbers):
-    range boundaries come from sampling, so two separate evaluations could cut the partitions
-    differently, while the stored copy is cut once.
+    recomputation numbers the rows the same way. The sorted rows, tagged with their partition
+    and place, are written once as a Parquet table under the shared checkpoint folder before
+    they are read twice (for partition sizes and for the numbers): range boundaries come from
+    sampling, so two separate evaluations could cut the partitions differently.
     """
     spark = frame.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -38,8 +38,10 @@ def number_rows(frame: DataFrame, by: Sequence[str], order: Sequence[Column],
               .withColumn("_row_id", F.monotonically_increasing_id()))
     # monotonically_increasing_id holds the partition index in its upper 31 bits.
     placed = placed.withColumn("_local", F.col("_row_id") - F.shiftleft(F.col("_part").cast("long"), 33))
-    checkpoint_root(spark)
-    placed = placed.checkpoint(eager=True)
+    # Stored once as Parquet in the shared work folder, so both readers see the same cut.
+    stored = work_dir(spark, "numbering")
+    placed.write.parquet(stored)
+    placed = spark.read.parquet(stored)
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: tiny, and bounded by the partition count rather than the data.
