@@ -25,7 +25,7 @@ from corpus_search.functions.weights import log_tf
 from corpus_search.operators import tokenize as tok
 from corpus_search.operators import weights as w
 from corpus_search.sources import listing as lst
-from corpus_search.session import checkpoint_root
+from corpus_search.session import work_dir
 from corpus_search.sources import storage
 
 BY = ("corpus_id",)
@@ -53,12 +53,19 @@ def write_sorted(frame: DataFrame, dest: str, keys=("corpus_id", "term", DOC)) -
 
 
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-            keys=("corpus_id", "term", DOC)) -> str:
-    """Write ``tables`` (name -> DataFrame) as one new version and make it current atomically."""
+            keys=("corpus_id", "term", DOC), unsorted: tuple[str, ...] = ()) -> str:
+    """Write ``tables`` (name -> DataFrame) as one new version and make it current atomically.
+
+    Tables are stored sorted by ``keys`` for lookups, except those named in ``unsorted``
+    (internal state read only as a whole).
+    """
     version = _version_name()
     staged = f"{root}/staging/{version}"
     for name, frame in tables.items():
-        write_sorted(frame, f"{staged}/{name}", keys)
+        if name in unsorted:
+            frame.write.mode("errorifexists").parquet(f"{staged}/{name}")
+        else:
+            write_sorted(frame, f"{staged}/{name}", keys)
     storage.write_marker(spark, f"{staged}/{STAGE_MARKER}", version)
     target = f"{root}/published/{version}"
     if not storage.rename(spark, staged, target):
@@ -166,9 +173,10 @@ def merge_listing(listing_rows: DataFrame, corpora: DataFrame | None, root: str)
                  | ((F.col("modified_at") == F.col("_old_at")) & (F.col("version_id") > F.col("_old_v"))))
         changed = (incoming.join(stored, "path", "left")
                    .where(F.col("_old_at").isNull() | newer).drop("_old_at", "_old_v"))
-    # The changed rows are read several times below; a checkpoint in the shared folder fixes them.
-    checkpoint_root(spark)
-    changed = changed.checkpoint(eager=True)
+    # The changed rows are read several times below; a table in the shared folder fixes them.
+    changed_dir = work_dir(spark, "changed-paths")
+    changed.write.parquet(changed_dir)
+    changed = spark.read.parquet(changed_dir)
     if previous is not None and changed.isEmpty():
         return previous
 
@@ -216,4 +224,5 @@ def merge_listing(listing_rows: DataFrame, corpora: DataFrame | None, root: str)
     if untouched is not None:
         index = untouched.unionByName(index)
     return publish(spark, root, {"paths": paths, "path_counts": path_counts,
-                                 "doc_counts": doc_counts, "index": index})
+                                 "doc_counts": doc_counts, "index": index},
+                   unsorted=("paths", "path_counts", "doc_counts"))
