@@ -142,3 +142,15 @@ def test_whole_text_tokens_equal_line_by_line_tokens(spark):
                         per_line.alias("b")).collect()
     for r in rows:
         assert r.a == r.b
+
+
+def test_explained_contributions_sum_to_scores(spark):
+    index = small_index(spark)
+    query = "cherry Cherry banana zzz"
+    parts = search_ops.explain_search(index, query, "doc_id")
+    summed = {r.doc_id: r.total for r in parts.groupBy("doc_id").agg(F.sum("contribution").alias("total")).collect()}
+    scores = {r.doc_id: r.score for r in search_ops.search(index, query, "doc_id").collect()}
+    assert summed.keys() == scores.keys() == {"d1", "d2", "d3"}
+    assert all(abs(summed[d] - scores[d]) < 1e-12 for d in scores)
+    times = {r.term: r.times_in_query for r in parts.select("term", "times_in_query").distinct().collect()}
+    assert times == {"cherry": 2, "banana": 1}
