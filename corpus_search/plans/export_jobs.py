@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from corpus_search.operators import postings
 from corpus_search.plans import interchange_jobs as ij
 from corpus_search.plans import listing_jobs as lj
 from corpus_search.sources import text_export as te
@@ -68,3 +69,8 @@ def store_imported_scores(spark: SparkSession, folder: str, dest: str) -> None:
     lines = read_table(spark, folder, "score_export_lines")
     ti.score_rejects(lines).write.mode("errorifexists").parquet(f"{dest}/quarantine")
     ij.imported_scores(spark, folder).write.mode("errorifexists").parquet(f"{dest}/scores")
+
+
+def store_posting_lists(spark: SparkSession, folder: str, dest: str) -> None:
+    """Posting lists of every corpus stored sorted by (corpus, term) for range lookups."""
+    postings.write_posting_lists(lj.posting_lists_of_corpora(spark, folder), dest)
