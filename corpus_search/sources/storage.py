@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from corpus_search.session import work_dir
 
 
 def _fs(spark: SparkSession, path: str):
@@ -65,3 +67,13 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def store_stage(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` once as Parquet in a new shared work folder and return the stored rows.
+
+    Later steps then read the same rows whatever happens to the executors that made them.
+    """
+    path = work_dir(frame.sparkSession, name)
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
