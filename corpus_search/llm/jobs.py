@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpus_search.llm import byte_pairs, packing, url_filters
+from corpus_search.llm import byte_pairs, packing, quality_rules, secret_scans, simhash, spherical_caps, url_filters
+from corpus_search.sources.storage import store_stage
 from corpus_search.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -51,3 +52,41 @@ def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def judged_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Statistics of every document with the verdict of the quality rules."""
+    documents = read_table(spark, tables, "documents")
+    measured = store_stage(documents.select("doc_id", "lang", "source", quality_rules.measure(F.col("text")).alias("m"))
+                           .select("doc_id", "lang", "source", "m.*"), "quality")
+    return quality_rules.judge(measured).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets of every document: counts of the fixed formats and all spans."""
+    documents = read_table(spark, tables, "documents")
+    model = secret_scans.train(secret_scans.labelled_samples(documents))
+    found = documents.select("doc_id", secret_scans.find_secrets(F.col("text"), model).alias("found"))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind):
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", number("assign").alias("n_assign"), number("access").alias("n_access"),
+                        number("hex").alias("n_hex"),
+                        F.sha2(joined(F.filter("found", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+                        joined(F.col("found")).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprint of every document, and the group of near copies that it belongs to."""
+    found = simhash.near_duplicates(read_table(spark, tables, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings within each label."""
+    return spherical_caps.near_vectors(read_table(spark, tables, "embeddings"))
