@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpus_search.llm import byte_pairs, packing, quality_rules, secret_scans, simhash, spherical_caps, url_filters
+from corpus_search.llm import (
+    byte_pairs, fuzzy_lines, license_scans, packing, quality_rules, secret_scans, simhash, spherical_caps, url_filters,
+)
 from corpus_search.sources.storage import store_stage
 from corpus_search.sources.tables import read_table
 
@@ -90,3 +92,14 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings within each label."""
     return spherical_caps.near_vectors(read_table(spark, tables, "embeddings"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that others hold already."""
+    found = fuzzy_lines.drop_repeated_lines(read_table(spark, tables, "documents"))
+    return found.select("doc_id", "text", "n_removed_lines")
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """License notices in all documents."""
+    return license_scans.scan_licenses(read_table(spark, tables, "documents"))

@@ -162,3 +162,11 @@ def judge(statistics: DataFrame, lang: str = "lang", source: str = "source") ->
               .withColumn("base_failed", base_failed()).withColumn("distance", _distance() / F.col("typical")))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= FAR)
     return judged.withColumn("kept", kept).drop("part", "x", "centre", "inverse", "log_det", "reach", "typical")
+
+
+def keep_good(documents: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
+    """The rows of ``documents`` that all rules keep, with their columns and whatever names these have."""
+    measured = store_stage(documents.select(
+        F.struct("*").alias("_row"), F.col(lang).alias("_lang"), F.col(source).alias("_source"),
+        measure(F.col(text)).alias("_m")).select("_row", "_lang", "_source", "_m.*"), "quality")
+    return judge(measured, "_lang", "_source").where("kept").select("_row.*")

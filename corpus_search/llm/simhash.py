@@ -29,6 +29,15 @@ HASH_SEED = 42
 REFERENCES = tuple(random.Random(64).getrandbits(64) - 2**63 for _ in range(8))
 
 
+def majority_bits(hashes: np.ndarray) -> int:
+    """The bits set in more than half of some unsigned 64-bit hashes."""
+    total = np.zeros(64, np.int64)
+    for at in range(0, len(hashes), 4096):  # keeps the unpacked bits of long texts small
+        part = hashes[at:at + 4096].view(np.uint8).reshape(-1, 8)
+        total += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    return int(np.packbits(2 * total > len(hashes), bitorder="little").view("<u8")[0])
+
+
 def fingerprint(text: str, words: int = SHINGLE_WORDS) -> int:
     """SimHash of one text, unsigned: A-Z lower-cased, words between ASCII white space. A text of
     fewer words is one shingle, and one without words has fingerprint zero."""
@@ -36,12 +45,7 @@ def fingerprint(text: str, words: int = SHINGLE_WORDS) -> int:
     if not found:
         return 0
     shingles = zip(*(found[i:] for i in range(words))) if len(found) >= words else [found]
-    hashes = np.array([xxh64_intdigest(b" ".join(s), HASH_SEED) for s in shingles], "<u8")
-    total = np.zeros(64, np.int64)
-    for at in range(0, len(hashes), 4096):  # keeps the unpacked bits of long texts small
-        part = hashes[at:at + 4096].view(np.uint8).reshape(-1, 8)
-        total += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * total > len(hashes), bitorder="little").view("<u8")[0])
+    return majority_bits(np.array([xxh64_intdigest(b" ".join(s), HASH_SEED) for s in shingles], "<u8"))
 
 
 def fingerprints(text: Column, words: int = SHINGLE_WORDS) -> Column:
@@ -54,7 +58,7 @@ def fingerprints(text: Column, words: int = SHINGLE_WORDS) -> Column:
     return hashed(text)
 
 
-def _block_keys(bits: Column, differing: int) -> Column:
+def block_keys(bits: Column, differing: int) -> Column:
     """Keys of which two fingerprints share at least one if so few bits differ: the values of each
     choice of two blocks out of ``differing + 2``."""
     count = differing + 2
@@ -67,7 +71,7 @@ def near_links(entries: DataFrame, differing: int = MOST_DIFFERING_BITS) -> Data
     """``a, b`` for all pairs of ``entries`` (``name, bits``, all bits distinct) this close."""
     distances = [F.bit_count(F.col("bits").bitwiseXOR(F.lit(r))).cast("byte").alias(f"d{i}") for i, r in enumerate(REFERENCES)]
     table = store_stage(entries.select("name", "bits", *distances), "simhash")
-    keyed = table.select("*", F.explode(_block_keys(F.col("bits"), differing)).alias("key"))
+    keyed = table.select("*", F.explode(block_keys(F.col("bits"), differing)).alias("key"))
     a, b = keyed.alias("a"), keyed.alias("b")
     apart = F.greatest(*[F.abs(F.col(f"a.d{i}") - F.col(f"b.d{i}")) for i in range(len(REFERENCES))])
     close = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= differing
