@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_search.llm import (
-    byte_pairs, fuzzy_lines, license_scans, packing, quality_rules, secret_scans, simhash, spherical_caps, url_filters,
+    byte_pairs, fuzzy_lines, license_scans, packing, quality_rules, repeated_passages, secret_scans, simhash,
+    spherical_caps, url_filters,
 )
 from corpus_search.sources.storage import store_stage
 from corpus_search.sources.tables import read_table
@@ -103,3 +104,11 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     """License notices in all documents."""
     return license_scans.scan_licenses(read_table(spark, tables, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is removed from every document as repeated elsewhere, and a digest of what is left."""
+    found = repeated_passages.remove_repeats(read_table(spark, tables, "documents"))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda sum_, r: sum_ + r["end"] - r["start"])
+    return found.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
