@@ -204,8 +204,12 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes | None:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        alone = not word or word[-1].isspace() or len(word) > 200
-        found = None if alone else self.ids(word if word[0] == "\n" else " " + word)
+        if not word or word[-1].isspace() or len(word) > 200:
+            found = None
+        elif word[-1] in ".,;:!?" and word[:-1].isalpha():
+            found = self[word[:-1]] + self.ids(word[-1])  # letters and marks are never in one piece
+        else:
+            found = self.ids(word if word[0] == "\n" else " " + word)
         self[word] = found
         return found
 

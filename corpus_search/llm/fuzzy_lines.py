@@ -62,7 +62,7 @@ def are_similar(a: list[bytes], b: list[bytes], least: float = LEAST_SIMILARITY)
     for edits in range(allowed + 1):
         further = {}
         for diagonal in range(-edits, edits + 1):
-            i = max(reach.get(diagonal, -2) + 1, reach.get(diagonal - 1, -2), reach.get(diagonal + 1, -2) + 1) if edits else 0
+            i = max(reach.get(diagonal, -2) + 1, reach.get(diagonal - 1, -2) + 1, reach.get(diagonal + 1, -2)) if edits else 0
             i = min(i, len(a), len(b) + diagonal)
             if i < max(0, diagonal):
                 continue

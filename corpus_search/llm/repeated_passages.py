@@ -5,8 +5,8 @@ a repeat can be. Of each window of 200 bytes the 96-byte string with the smalles
 anchor: equal windows have equal anchors at the same place. Anchors that occur once cannot lie in a
 repeat. Where the whole surroundings of an anchor (all windows it can stand for) occur twice, all of
 them repeats. What remains, the edges of repeats and near copies, goes into shards of bounded size that
-hold all surroundings of an anchor; there the suffixes are ranked by prefixes of doubling length up
-to 200 bytes, and equal ranks are repeats.
+hold all surroundings of an anchor; there all suffixes are named by prefixes of doubling length up
+to 200 bytes, and equal names are repeats.
 
 Texts are UTF-8 bytes; a null text is empty. Repeats never cross texts, may lie in one text, and are
 judged on the input, so no occurrence of a repeated passage stays.
@@ -15,6 +15,7 @@ judged on the input, so no occurrence of a repeated passage stays.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,7 +86,7 @@ def repeated_starts(texts: list[bytes], origins: list[tuple[int, int]], length:
     """For each text, where strings of ``length`` bytes start that also start elsewhere.
 
     ``origins`` tells each text's document and where it starts there: texts may overlap, and what two
-    of them have in common at the same place counts once. ``length`` is at least 8. Suffixes get equal ranks when they agree in their first 8, 16, 32, ...
+    of them have in common at the same place counts once. ``length`` is at least 8. Suffixes get equal names when they agree in their first 8, 16, 32, ...
     and at last ``length`` bytes.
     """
     joined = np.frombuffer(b"".join(texts) + bytes(length), np.uint8).astype(np.uint64)
@@ -93,12 +94,12 @@ def repeated_starts(texts: list[bytes], origins: list[tuple[int, int]], length:
     starts = ends - [len(t) for t in texts]
     n = len(joined) - length
     key = sum((joined[i:len(joined) - 7 + i] << np.uint64(8 * (7 - i)) for i in range(8)), np.uint64(0))
-    rank = np.unique(key, return_inverse=True)[1].astype(np.int64)
+    rank = pd.factorize(key)[0].astype(np.int64)
     reached = 8
     while reached < length:
         step = min(reached, length - reached)
         key = rank[:-step] * (int(rank.max()) + 1) + rank[step:]
-        rank = np.unique(key, return_inverse=True)[1].astype(np.int64)
+        rank = pd.factorize(key)[0].astype(np.int64)
         reached += step
     inside = np.arange(n) + length <= np.repeat(ends, ends - starts)
     at = np.flatnonzero(np.arange(n) + length <= np.repeat(ends, ends - starts))

@@ -97,8 +97,11 @@ def train(samples: DataFrame, text: str = "text", label: str = "is_random") -> R
     counts = np.zeros((2, size * size))
     for row in rows.collect():  # at most two counts for each pair of symbols
         counts[row.which, row.pair] = row.n
-    # Random strings are rare in samples, so their model leans further towards equal chances.
-    counts = counts.reshape(2, size, size) + np.array([0.5, 20.0])[:, None, None]
+    # Pairs that samples lack are judged by how common the second symbol is: among ordinary strings
+    # by its count, among random ones equally, as these use all symbols alike.
+    counts = counts.reshape(2, size, size)
+    common = (counts[0].sum(axis=0) + 0.5) / (counts[0].sum() + 0.5 * size)
+    counts += np.array([5 * common, np.full(size, 20.0)])[:, None, :]
     chance = np.log(counts / counts.sum(axis=2, keepdims=True))
     return RandomnessModel(chance[1] - chance[0])
 

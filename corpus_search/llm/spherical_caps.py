@@ -4,12 +4,13 @@ A filter is a direction; a vector passes it when their cosine exceeds a limit, t
 lies in the cap around the direction. Two close vectors pass common filters far more often than
 two that are not. Directions come from a product code: the coordinates are cut into two halves,
 each with its own random codewords, and every pair of codewords is a direction. A vector's list
-of filters is decoded from its products with the few codewords, without visiting all pairs.
-Vectors that share a filter are compared exactly.
+of filters is decoded from its products with the few codewords, without visiting all pairs. Several
+codes, each behind a random rotation, make up for vectors that lie badly to one of them. Vectors that
+share a filter are compared exactly.
 
 Only vectors with equal labels are compared. Equal vectors of a label are one entry, so copies cost
-nothing more. With the parameters below, pairs at the limit itself share a filter in about 99 of
-100 cases, and closer ones more often.
+nothing more. With the parameters below, of random pairs of 64 dimensions at the limit itself 97 in
+100 share a filter, and 99 in 100 at cosine 0.97.
 """
 
 from __future__ import annotations
@@ -23,24 +24,32 @@ from corpus_search.operators.components import connected_components
 from corpus_search.sources.storage import store_stage
 
 LEAST_COSINE = 0.93
-CODEWORDS = 128
+CODES = 8
+CODEWORDS = 40
 # Cosine with a direction, times the square root of the dimensions, from which a vector passes.
-CAP = 3.0
+CAP = 2.9
 
 
 def codewords(dimensions: int, count: int = CODEWORDS, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
-    """Random codewords for both halves, scaled so that a pair of them is a unit vector."""
+    """Random codewords for both halves, behind one random rotation, as columns.
+
+    The sum of a column of each is a unit vector, and so a direction.
+    """
     random = np.random.default_rng(seed)
-    halves = (random.standard_normal((count, n)) for n in (dimensions // 2, dimensions - dimensions // 2))
-    return tuple(h / np.linalg.norm(h, axis=1, keepdims=True) * np.sqrt(h.shape[1] / dimensions) for h in halves)
+    rotation = np.linalg.qr(random.standard_normal((dimensions, dimensions)))[0]
+    cut = dimensions // 2
+    halves = []
+    for part in (rotation[:, :cut], rotation[:, cut:]):
+        words = random.standard_normal((part.shape[1], count))
+        halves.append(part @ (words / np.linalg.norm(words, axis=0)) * np.sqrt(part.shape[1] / dimensions))
+    return halves[0], halves[1]
 
 
 def passed_filters(vectors: np.ndarray, code: tuple[np.ndarray, np.ndarray], cap: float = CAP) -> list[np.ndarray]:
-    """Numbers of all filters that each row of ``vectors`` (unit vectors) passes."""
-    limit, cut = cap / np.sqrt(vectors.shape[1]), code[0].shape[1]
-    first, second = vectors[:, :cut] @ code[0].T, vectors[:, cut:] @ code[1].T
+    """Numbers of all filters of a code that each row of ``vectors`` (unit vectors) passes."""
+    limit = cap / np.sqrt(vectors.shape[1])
     found = []
-    for a, b in zip(first, second):
+    for a, b in zip(vectors @ code[0], vectors @ code[1]):
         order = np.argsort(-b)
         # Codeword i of the first half passes with the leading ones of the second, best first.
         passing = np.searchsorted(-b[order], a - limit, side="right")
@@ -57,7 +66,9 @@ def filters_of(vector: Column, dimensions: int, count: int, cap: float) -> Colum
             return pa.array([], pa.list_(pa.int32()))
         rows = np.array(vectors.to_pylist(), float)
         unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
-        return pa.array(passed_filters(unit, codewords(dimensions, count), cap), pa.list_(pa.int32()))
+        lists = [passed_filters(unit, codewords(dimensions, count, seed), cap) for seed in range(CODES)]
+        return pa.array([np.concatenate([own + n * count * count for n, own in enumerate(one)]) for one in zip(*lists)],
+                        pa.list_(pa.int32()))
 
     return decoded(vector)
 
