@@ -109,7 +109,7 @@ def _complete_stage(spark: SparkSession, folder: str) -> str | None:
 def store_term_frequency_stage(texts: DataFrame, root: str) -> str:
     """Stage 1: term counts and frequencies plus the list of documents (for N), stored."""
     spark = texts.sparkSession
-    attempt = f"{root}/stages/term_frequency/{_version_name()}"
+    attempt = f"{_stage_folder(texts, root)}/{_version_name()}"
     counts = w.term_counts(tok.tokens(texts, [*BY, DOC], "content"), DOC, BY)
     write_sorted(counts.select(*BY, "term", DOC, "cnt", log_tf(F.col("cnt")).alias("tf")), f"{attempt}/tf")
     write_sorted(texts.select(*BY, DOC).distinct(), f"{attempt}/documents", keys=(*BY, DOC))
@@ -117,17 +117,24 @@ def store_term_frequency_stage(texts: DataFrame, root: str) -> str:
     return attempt
 
 
+def _stage_folder(texts: DataFrame, root: str) -> str:
+    """Where stage 1 of exactly these documents is kept, so that changed texts are counted anew."""
+    rows = texts.select(F.xxhash64(*BY, DOC, "content").cast("decimal(20,0)").alias("h"))
+    number, total = rows.agg(F.count("h"), F.sum("h")).first()
+    return f"{root}/stages/term_frequency/{number}-{total or 0}"
+
+
 def rebuild_index(texts: DataFrame, corpora: DataFrame | None, root: str,
                   stop_after_term_frequency: bool = False) -> str | None:
     """Rebuild the index in two stored stages and publish it; safe to start again.
 
-    A complete stored term-frequency stage is reused; an attempt without its marker (an
+    A complete stored term-frequency stage of the same documents is reused; an attempt without its marker (an
     interrupted write) is ignored and the stage is written again. With
     ``stop_after_term_frequency`` the run ends after stage 1, as an interrupted run would.
     Returns the published version, or None when stopped early.
     """
     spark = texts.sparkSession
-    stage = _complete_stage(spark, f"{root}/stages/term_frequency")
+    stage = _complete_stage(spark, _stage_folder(texts, root))
     if stage is None:
         stage = store_term_frequency_stage(texts, root)
     if stop_after_term_frequency:

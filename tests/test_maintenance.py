@@ -61,3 +61,11 @@ def test_incremental_merge_equals_full_build_and_is_idempotent(spark, tables, sc
     third = store.merge_listing(listing.where(F.col("listed_at") >= cut), corpora, root)
     assert third == second
     assert same_index(store.read_current(spark, root), full)
+
+
+def test_rebuild_counts_changed_texts_anew(spark, scratch):
+    root = os.path.join(scratch, "changed")
+    for text in ("old words", "fresh text"):
+        texts = spark.createDataFrame([(1, "a.txt", text), (1, "b.txt", None)], "corpus_id long, doc_id string, content string")
+        store.rebuild_index(texts, None, root)
+        assert {r.term for r in store.read_current(spark, root).collect()} == set(text.split())
