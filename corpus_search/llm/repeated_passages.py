@@ -5,8 +5,8 @@ a repeat can be. Of each window of 200 bytes the 96-byte string with the smalles
 anchor: equal windows have equal anchors at the same place. Anchors that occur once cannot lie in a
 repeat. Where the whole surroundings of an anchor (all windows it can stand for) occur twice, all of
 them repeats. What remains, the edges of repeats and near copies, goes into shards of bounded size that
-hold all surroundings of an anchor; there all suffixes are named by prefixes of doubling length up
-to 200 bytes, and equal names are repeats.
+hold all surroundings of an anchor. There induced sorting with queues on disk puts all suffixes in order
+with the lengths that neighbours share, and neighbours that share 200 bytes are repeats.
 
 Texts are UTF-8 bytes; a null text is empty. Repeats never cross texts, may lie in one text, and are
 judged on the input, so no occurrence of a repeated passage stays.
@@ -20,12 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpus_search.llm.induced_sorting import suffixes_from_last
 from corpus_search.sources.storage import store_stage
 
 LENGTH = 200
 ANCHOR = 96
 # Surroundings ranked together by one task; each has at most 2 * LENGTH - ANCHOR bytes.
 PER_SHARD = 4000
+# Stands between texts; UTF-8 has no such byte.
+BETWEEN = b"\xff"
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -86,31 +89,23 @@ def repeated_starts(texts: list[bytes], origins: list[tuple[int, int]], length:
     """For each text, where strings of ``length`` bytes start that also start elsewhere.
 
     ``origins`` tells each text's document and where it starts there: texts may overlap, and what two
-    of them have in common at the same place counts once. ``length`` is at least 8. Suffixes get equal names when they agree in their first 8, 16, 32, ...
-    and at last ``length`` bytes.
+    of them have in common at the same place counts once.
     """
-    joined = np.frombuffer(b"".join(texts) + bytes(length), np.uint8).astype(np.uint64)
-    ends = np.cumsum([len(t) for t in texts])
-    starts = ends - [len(t) for t in texts]
-    n = len(joined) - length
-    key = sum((joined[i:len(joined) - 7 + i] << np.uint64(8 * (7 - i)) for i in range(8)), np.uint64(0))
-    rank = pd.factorize(key)[0].astype(np.int64)
-    reached = 8
-    while reached < length:
-        step = min(reached, length - reached)
-        key = rank[:-step] * (int(rank.max()) + 1) + rank[step:]
-        rank = pd.factorize(key)[0].astype(np.int64)
-        reached += step
-    inside = np.arange(n) + length <= np.repeat(ends, ends - starts)
-    at = np.flatnonzero(np.arange(n) + length <= np.repeat(ends, ends - starts))
-    at = at[np.bincount(rank[at], minlength=int(rank.max(initial=0)) + 1)[rank[at]] > 1]
-    text = np.searchsorted(ends, at, side="right")
+    joined = np.frombuffer(b"".join(t + BETWEEN for t in texts), np.uint8)
+    sizes = np.array([len(t) for t in texts], np.int64)
+    starts = np.cumsum(sizes + 1) - sizes - 1
+    group, groups = np.empty(len(joined), np.int32), 0
+    for at, shared in suffixes_from_last(joined):
+        group[at] = groups + np.cumsum(shared < length)
+        groups = int(group[at[-1]])
+    at = np.flatnonzero(np.arange(len(joined)) + length <= np.repeat(starts + sizes, sizes + 1))
+    at = at[np.bincount(group[at], minlength=groups + 1)[group[at]] > 1]
+    text = np.searchsorted(starts, at, side="right") - 1
     documents, begins = np.array(origins, np.int64).reshape(-1, 2).T
-    place = np.stack([rank[at], documents[text], begins[text] + at - np.array(starts, np.int64)[text]])
-    place = place[:, np.lexsort(place[::-1])]
-    new = np.append(np.ones(min(1, len(at)), bool), np.any(place[:, 1:] != place[:, :-1], axis=0)[:len(at)])
-    found = at[np.bincount(place[0, new[:len(at)]], minlength=int(rank.max(initial=0)) + 1)[rank[at]] > 1]
-    cuts = np.searchsorted(found, [*starts, n])
+    places = pd.DataFrame({"group": group[at], "document": documents[text], "place": begins[text] + at - starts[text]})
+    different = np.bincount(places.drop_duplicates()["group"], minlength=groups + 1)
+    found = at[different[group[at]] > 1]
+    cuts = np.searchsorted(found, [*starts, len(joined)])
     return [found[a:b] - start for a, b, start in zip(cuts, cuts[1:], starts)]
 
 
