@@ -17,6 +17,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ LENGTH = 200
 ANCHOR = 96
 # Surroundings ranked together by one task; each has at most 2 * LENGTH - ANCHOR bytes.
 PER_SHARD = 4000
+RANGE = 25
 # Stands between texts; UTF-8 has no such byte.
 BETWEEN = b"\xff"
 
@@ -120,17 +122,36 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[first].tolist(), reach[last].tolist()))
 
 
+def _windows(data: bytes, at: int, anchor: int, crowded: bool) -> list[dict]:
+    """The bytes of all windows that an anchor stands for, with a key that equal windows share.
+
+    A short passage in very many surroundings would gather all of them under one anchor. Such a crowded
+    anchor is split by how far its windows reach to the left: those of one range have all but
+    ``RANGE`` bytes in common, and these are their key.
+    """
+    reach = LENGTH - ANCHOR
+    if not crowded:
+        start = max(0, at - reach)
+        return [{"start": start, "data": data[start:at + LENGTH], "key": anchor}]
+    found = []
+    for near in range(0, reach + 1, RANGE + 1):
+        far = min(near + RANGE, reach)
+        if at >= near and at - far + LENGTH <= len(data):
+            start, key = max(0, at - far), xxhash.xxh64_digest(data[at - near:at - far + LENGTH])
+            found.append({"start": start, "data": data[start:at - near + LENGTH], "key": int.from_bytes(key, signed=True)})
+    return found
+
+
 def _surroundings(text: Column, places: Column) -> Column:
     """The bytes around each anchor position, with where they start in the text."""
 
-    @F.arrow_udf(returnType="array<struct<start:int,data:binary,anchor:long>>")
+    @F.arrow_udf(returnType="array<struct<start:int,data:binary,key:long>>")
     def taken(texts: pa.Array, lists: pa.Array) -> pa.Array:
         rows = []
         for text, found in zip(texts, lists.to_pylist()):
             data = (text.as_py() or "").encode("utf-8", "replace")
-            starts = [max(0, p["at"] - (LENGTH - ANCHOR)) for p in found]
-            rows.append([{"start": s, "data": data[s:p["at"] + LENGTH], "anchor": p["anchor"]} for s, p in zip(starts, found)])
-        return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("data", pa.binary()), ("anchor", pa.int64())])))
+            rows.append([w for p in found for w in _windows(data, p["at"], p["anchor"], p["crowded"])])
+        return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("data", pa.binary()), ("key", pa.int64())])))
 
     return taken(text, places)
 
@@ -158,11 +179,13 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "at")).alias("first")), "repeats")
     whole = places.join(mixed.where("n = 1").select("anchor", "around"), ["anchor", "around"], "left_anti").select(
         "row", F.greatest(F.col("at") - (LENGTH - ANCHOR), F.lit(0)).alias("start"), (F.col("at") + LENGTH).alias("end"))
-    wanted = mixed.groupBy("first.row").agg(F.collect_list(F.struct(F.col("first.at").alias("at"), "anchor")).alias("places"))
+    crowded = mixed.groupBy("anchor").agg((F.count(F.lit(1)) > PER_SHARD).alias("crowded"))
+    wanted = mixed.join(crowded, "anchor").groupBy("first.row").agg(
+        F.collect_list(F.struct(F.col("first.at").alias("at"), "anchor", "crowded")).alias("places"))
     shards = max(1, mixed.count() // PER_SHARD)
     around = rows.join(wanted, "row").select(
         "row", F.explode(_surroundings(F.col("text"), F.col("places"))).alias("s")).select("row", "s.*")
-    edges = _ranked(around.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).drop("anchor"))
+    edges = _ranked(around.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).drop("key"))
     return whole.unionByName(edges)
 
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from corpus_search.llm import fuzzy_lines, quality_rules, repeated_passages, simhash, spherical_caps
 
@@ -19,7 +20,9 @@ def words(rng, n):
     return " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8))) for _ in range(n))
 
 
-def test_repeated_passages_match_brute_force(spark):
+@pytest.mark.parametrize("per_shard", [1, 4000])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, per_shard):
+    monkeypatch.setattr(repeated_passages, "PER_SHARD", per_shard)
     rng = random.Random(1)
     shared, edge = words(rng, 90), words(rng, 60)[:199]
     texts = [None, "", "é" * 150, "a" * 450, shared, shared, words(rng, 50) + shared[20:260] + words(rng, 40),
