@@ -119,7 +119,7 @@ def _sweep(text: np.ndarray, symbols: list[int], known: Callable[[int], Suffixes
 
 def _induced(text: np.ndarray, minima: np.ndarray, shared: np.ndarray) -> Iterator[Suffixes]:
     """All suffixes from last to first, given those at local minima from first to last."""
-    symbols = np.unique(text).tolist()
+    symbols = np.flatnonzero(np.bincount(text)).tolist()
     with closing(SuffixQueue()) as seeds, closing(SuffixQueue()) as falling:
         seeds.push(text[minima], minima, shared)
         for symbol, n, (at, common) in _sweep(text, symbols, seeds.pop, True):
@@ -134,15 +134,24 @@ def _induced(text: np.ndarray, minima: np.ndarray, shared: np.ndarray) -> Iterat
 
 
 def _sorted_in_memory(names: np.ndarray) -> Suffixes:
-    """Suffixes from first to last, by prefixes of doubling length."""
-    n, rank = len(names), names
-    ranks = [rank]
-    while rank.max() + 1 < n:
-        size = 2 ** (len(ranks) - 1)
-        after = np.append(rank[size:] + 1, np.zeros(min(size, n), np.int64))
-        rank = np.unique(rank.astype(np.int64) * (n + 1) + after, return_inverse=True)[1]
-        ranks.append(rank.astype(np.int32))
-    order = np.argsort(rank)
+    """Suffixes from first to last, by prefixes of doubling length.
+
+    A suffix's rank is the first place of those that begin alike; places that are settled stay.
+    """
+    n = len(names)
+    order, key, rank = np.argsort(names, kind="stable"), np.sort(names), np.empty(n, np.int32)
+    places, ranks = np.arange(n), []
+    while len(places):
+        new = np.append(True, key[1:] != key[:-1])
+        first = np.maximum.accumulate(np.where(new, places, 0))
+        rank[order[places]] = first
+        ranks.append(rank.copy())
+        places = places[~(new & np.append(new[1:], True))]
+        at, size = order[places], 2 ** (len(ranks) - 1)
+        after = np.where(at + size < n, rank[np.minimum(at + size, n - 1)] + 1, 0)
+        key = rank[at].astype(np.int64) * (n + 1) + after
+        sorting = np.argsort(key)
+        order[places], key = at[sorting], key[sorting]
     shared = np.zeros(n, np.int64)
     for i in range(len(ranks) - 1, -1, -1):
         a, b = order[:-1] + shared[1:], order[1:] + shared[1:]
@@ -176,8 +185,9 @@ def _sorted_minima(text: np.ndarray, names_in_memory: int) -> Suffixes:
     name = np.cumsum(shared < EQUAL) - 1
     if name[-1] + 1 == len(at):
         return at, shared
-    names = np.empty(len(at), np.int32)
-    names[np.searchsorted(minima, at)] = name
+    named = np.empty(len(text), np.int32)
+    named[at] = name
+    names = named[minima]
     if len(names) <= names_in_memory:
         order, equal = _sorted_in_memory(names)
     else:
