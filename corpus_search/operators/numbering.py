@@ -2,12 +2,12 @@
 
 ``row_number()`` over a window sends every row of a group to a single task, which stalls when
 one group (a large corpus, a long search run) holds a big share of the data. Here the rows are
-range-sorted across all partitions instead; each row's place in the global order comes from
-its partition's offset (one small row per partition) plus its index inside the partition, and
-its number in the group is that place minus the group's first place.
+range-sorted across all partitions instead. A small table tells how many rows of a group lie in
+earlier partitions; with it, a row's index inside its partition gives its number in the group.
 
 Numbering is a barrier: the sorted rows are written once to the shared checkpoint folder when
-the function is called.
+the function is called. The small table is stored too: Spark then knows its size and broadcasts it
+unless there are very many groups, so the sorted rows aren't shuffled again.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpus_search.session import work_dir
+from corpus_search.sources.storage import store_stage
 
 
 def number_rows(frame: DataFrame, by: Sequence[str], order: Sequence[Column],
@@ -38,16 +38,15 @@ def number_rows(frame: DataFrame, by: Sequence[str], order: Sequence[Column],
               .withColumn("_row_id", F.monotonically_increasing_id()))
     # monotonically_increasing_id holds the partition index in its upper 31 bits.
     placed = placed.withColumn("_local", F.col("_row_id") - F.shiftleft(F.col("_part").cast("long"), 33))
-    # Stored once as Parquet in the shared work folder, so both readers see the same cut.
-    stored = work_dir(spark, "numbering")
-    placed.write.parquet(stored)
-    placed = spark.read.parquet(stored)
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: tiny, and bounded by the partition count rather than the data.
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    globally = placed.join(F.broadcast(offsets), "_part").withColumn("_global", F.col("_offset") + F.col("_local"))
-    firsts = globally.groupBy(*by).agg(F.min("_global").alias("_first"))
-    joined = globally.join(firsts, list(by)) if by else globally.crossJoin(firsts)
-    numbered = joined.withColumn(name, (F.col("_global") - F.col("_first") + 1).cast("long"))
-    return numbered.drop("_part", "_row_id", "_local", "_offset", "_global", "_first")
+    placed = store_stage(placed.drop("_row_id"), "numbering")
+    groups = {c: f"_group_{i}" for i, c in enumerate(by)}
+    pieces = placed.groupBy(F.col("_part").alias("_piece"), *[F.col(c).alias(g) for c, g in groups.items()]).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
+    earlier = Window.partitionBy(*groups.values()).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = store_stage(pieces.select("_piece", *groups.values(), (
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift")), "numbering")
+    same = F.col("_part") == F.col("_piece")
+    for column, group in groups.items():
+        same &= F.col(column).eqNullSafe(F.col(group))
+    numbered = placed.join(shifts, same).withColumn(name, F.col("_local") + F.col("_shift") + 1)
+    return numbered.drop("_part", "_local", "_piece", "_shift", *groups.values())

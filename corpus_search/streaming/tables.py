@@ -21,6 +21,9 @@ def upsert(batch: DataFrame, root: str, keys: Sequence[str], name: str = "table"
     restart.
     """
     spark = batch.sparkSession
+    batch = batch.persist()  # read twice; a stateful batch must not run its state twice
     current = read_table_version(spark, root, name)
     merged = batch if current is None else current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-    return index_store.publish(spark, root, {name: merged}, keys=tuple(keys))
+    published = index_store.publish(spark, root, {name: merged}, keys=tuple(keys))
+    batch.unpersist()
+    return published
