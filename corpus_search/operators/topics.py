@@ -1,70 +1,61 @@
 """Latent topics per corpus with Spark ML's LDA over term-count vectors.
 
-Each corpus gets its own vocabulary (its ``vocab_size`` terms with the highest document
-frequency, ties by term) and its own model. Document vectors are built from postings rows:
-term ids come from a join with the vocabulary, and a small Python function turns each
-document's (id, count) pairs into a sparse vector for the ML library.
+Every document gets a vector of all its terms, whose places come from a hash, so no vocabulary is
+chosen or gathered. Counts are weighted by rarity: a term found in every document says nothing about
+topics and weighs nothing. A document without terms belongs to all topics alike.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpus_search.operators.rank import top_k
 
+# Places of a vector. Terms that share a place count as one in the model.
+PLACES = 1 << 18
 
-def _sparse(size_col, pairs):
-    ordered = sorted((int(p["term_id"]), float(p["cnt"])) for p in pairs)
-    return SparseVector(int(size_col), [i for i, _ in ordered], [v for _, v in ordered])
 
+def document_vectors(counts: DataFrame, documents: DataFrame, doc: str = "doc_id", by: str = "corpus_id",
+                     places: int = PLACES) -> DataFrame:
+    """``by, doc, counted``: a sparse count vector for each of ``documents``."""
+    repeated = F.array_repeat("term", F.col("cnt").cast("int"))
+    terms = counts.groupBy(by, doc).agg(F.flatten(F.collect_list(repeated)).alias("_terms"))
+    every = documents.select(by, doc).distinct().join(terms, [by, doc], "left").withColumn(
+        "_terms", F.coalesce("_terms", F.array().cast("array<string>")))
+    return HashingTF(numFeatures=places, inputCol="_terms", outputCol="counted").transform(every).drop("_terms")
 
-sparse_vector = F.udf(_sparse, VectorUDT())
 
+def fit_topics(vectors: DataFrame, k: int, seed: int = 7, max_iterations: int = 20) -> PipelineModel:
+    """Fit rarity weights and one LDA model (online variational Bayes) to ``vectors``."""
+    weights = IDF(inputCol="counted", outputCol="features")
+    return Pipeline(stages=[weights, LDA(k=k, seed=seed, maxIter=max_iterations, optimizer="online")]).fit(vectors)
 
-def corpus_vocabulary(counts: DataFrame, vocab_size: int, doc: str = "doc_id", by: str = "corpus_id") -> DataFrame:
-    """``by, term, term_id``: each corpus's most widespread informative terms, numbered from 0.
 
-    Terms in at most one document carry no co-occurrence, and terms in more than half of the
-    documents (the ones whose integer idf saturates) carry no topic; both are left out.
-    """
-    doc_freq = counts.groupBy(by, "term").agg(F.count(F.lit(1)).alias("df"))
-    n_docs = counts.select(by, doc).distinct().groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
-    informative = (doc_freq.join(F.broadcast(n_docs), by)
-                   .where((F.col("df") >= 2) & (F.col("df") * 2 <= F.col("_n"))))
-    best = top_k(informative.withColumn("_df", F.col("df").cast("double")), vocab_size, "term", [by], score="_df",
-                 name="_rank")
-    return best.select(by, "term", (F.col("_rank") - 1).alias("term_id"))
-
-
-def document_vectors(counts: DataFrame, vocabulary: DataFrame, doc: str = "doc_id", by: str = "corpus_id") -> DataFrame:
-    """``by, doc, features``: sparse count vectors over the corpus vocabulary."""
-    sizes = vocabulary.groupBy(by).agg(F.count(F.lit(1)).alias("_size"))
-    known = counts.join(vocabulary, [by, "term"])
-    gathered = known.groupBy(by, doc).agg(F.collect_list(F.struct("term_id", "cnt")).alias("_pairs"))
-    return gathered.join(sizes, by).select(by, doc, sparse_vector(F.col("_size"), F.col("_pairs")).alias("features"))
-
-
-def fit_topics(vectors: DataFrame, k: int, seed: int = 7, max_iterations: int = 20):
-    """Fit one LDA model (online variational Bayes) to ``vectors``."""
-    return LDA(k=k, seed=seed, maxIter=max_iterations, optimizer="online", featuresCol="features").fit(vectors)
-
-
-def topic_mixtures(model, vectors: DataFrame, doc: str = "doc_id", by: str = "corpus_id") -> DataFrame:
+def topic_mixtures(model: PipelineModel, vectors: DataFrame, doc: str = "doc_id", by: str = "corpus_id") -> DataFrame:
     """``by, doc, topic_distribution, top_topic`` for every vector."""
-    mixed = model.transform(vectors).withColumn("topic_distribution", vector_to_array("topicDistribution"))
+    mixed = model.transform(vectors).withColumn("_found", vector_to_array("topicDistribution"))
+    even = F.transform("_found", lambda _: 1.0 / F.size("_found"))
+    known = F.aggregate("_found", F.lit(0.0), lambda total, share: total + share) > 0
+    mixed = mixed.withColumn("topic_distribution", F.when(known, F.col("_found")).otherwise(even))
     top = F.array_position(F.col("topic_distribution"), F.array_max("topic_distribution")) - 1
     return mixed.select(by, doc, "topic_distribution", top.cast("long").alias("top_topic"))
 
 
-def topic_terms(model, vocabulary: DataFrame, corpus_id, terms_per_topic: int = 10, by: str = "corpus_id") -> DataFrame:
-    """``by, topic, position, term, weight``: the leading terms of each topic."""
-    described = model.describeTopics(terms_per_topic)
-    rows = described.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("_pos", "_t"))
-    named = rows.select(F.lit(corpus_id).cast("long").alias(by), "topic", (F.col("_pos") + 1).alias("position"),
-                        F.col("_t.termIndices").alias("term_id"), F.col("_t.termWeights").alias("weight"))
-    return named.join(vocabulary.where(F.col(by) == corpus_id), [by, "term_id"]).select(
-        by, "topic", "position", "term", "weight")
+def topic_terms(counts: DataFrame, mixtures: DataFrame, k: int, terms_per_topic: int = 10, doc: str = "doc_id",
+                by: str = "corpus_id") -> DataFrame:
+    """``by, topic, position, term, weight``: the leading terms of each topic.
+
+    A term's weight is its count in each document times the topic's share there, times its rarity.
+    """
+    sums = F.array(*[F.sum(F.col("cnt") * F.col("topic_distribution")[i]) for i in range(k)])
+    per_term = counts.join(mixtures, [by, doc]).groupBy(by, "term").agg(F.count(F.lit(1)).alias("_df"), sums.alias("_sums"))
+    sizes = mixtures.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
+    rarity = F.log((F.col("_n") + 1) / (F.col("_df") + 1))
+    weighted = per_term.join(sizes, by).select(by, "term", rarity.alias("_rarity"), F.posexplode("_sums").alias("topic", "_sum"))
+    scored = weighted.select(by, "topic", "term", (F.col("_sum") * F.col("_rarity")).alias("weight"))
+    return top_k(scored, terms_per_topic, "term", [by, "topic"], score="weight").select(by, "topic", "position", "term", "weight")

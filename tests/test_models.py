@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from corpus_search.operators import classify
 from corpus_search.operators import tokenize as tok
 from corpus_search.operators import weights as w
-from corpus_search.plans import model_jobs
+from corpus_search.plans import listing_jobs, model_jobs
 
 
 def test_latest_label_wins(spark):
@@ -52,7 +52,6 @@ def test_accuracy_on_labelled_documents(spark, tables):
 
 def test_kmeans_assignment_is_converged(spark, small_tables):
     from corpus_search.operators import cluster
-    from corpus_search.plans import listing_jobs
     assignment, centroid_dir = model_jobs.document_clusters(spark, small_tables)
     vectors = cluster.unit_vectors(listing_jobs.tfidf_of_corpora(spark, small_tables))
     cents = spark.read.parquet(centroid_dir)
@@ -78,5 +77,6 @@ def test_topic_mixtures_are_distributions(spark, small_tables):
         assert abs(sum(r.topic_distribution) - 1.0) < 1e-6
         assert r.topic_distribution[r.top_topic] == max(r.topic_distribution)
     keys = [(r.corpus_id, r.doc_id) for r in rows]
-    assert len(keys) == len(set(keys))
+    documents = listing_jobs.documents_of_corpora(spark, small_tables).select("corpus_id", "doc_id").collect()
+    assert sorted(keys) == sorted((r.corpus_id, r.doc_id) for r in documents)
     assert spark.read.parquet(terms_dir).where(F.col("position") == 1).count() > 0
