@@ -24,6 +24,7 @@ from corpus_search.operators import search as search_ops
 from corpus_search.operators.rank import rank
 from corpus_search.plans import export_jobs, file_jobs, index_store, listing_jobs
 from corpus_search.session import build_session
+from corpus_search.sources import storage
 from corpus_search.sources import text_export as te
 from corpus_search.sources import text_import as ti
 from corpus_search.sources.tables import read_table
@@ -59,11 +60,13 @@ def build_tables_index(spark, tables, out):
 def _read_index(spark, path):
     if index_store.current_version(spark, path):
         return index_store.read_current(spark, path)
-    try:
+    if not any(name.endswith(".txt") for name in storage.list_names(spark, path)):
         return spark.read.parquet(path)
-    except Exception:
-        lines = ti.read_text_lines(spark, path)
-        return ti.parsed_postings(lines, value="tfidf").select("term", "doc_id", "tfidf")
+    lines = ti.read_text_lines(spark, path)
+    rejects = ti.posting_rejects(lines).count()
+    if rejects:
+        print(f"ignored {rejects} index lines that are not postings; a Parquet index keeps all terms", file=sys.stderr)
+    return ti.parsed_postings(lines, value="tfidf").select("term", "doc_id", "tfidf")
 
 
 def search(spark, index_path, query, out):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpus_search.operators import tokenize as tok
 from corpus_search.operators import weights as w
@@ -10,7 +11,10 @@ from corpus_search.sources import files
 
 
 def file_tokens(spark: SparkSession, paths) -> DataFrame:
-    return tok.tokens(files.read_corpus_lines(spark, paths), ["doc_id"], "text")
+    # The reader has dropped the byte-order mark at the start of each file. Marks at the start of later
+    # lines are ordinary characters, so no line may look like the start of a text.
+    lines = files.read_corpus_lines(spark, paths).withColumn("text", F.concat(F.lit("\n"), "text"))
+    return tok.tokens(lines, ["doc_id"], "text")
 
 
 def file_term_counts(spark: SparkSession, paths) -> DataFrame:

@@ -25,8 +25,8 @@ def encoded_base_name(uri: Column) -> Column:
 def read_corpus_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``doc_id, text``: one row per line of every file (line breaks CR, LF or CRLF).
 
-    A byte-order mark at the start of a line is dropped, as at the start of a file. Large files
-    are split across tasks.
+    A byte-order mark at the start of a file is dropped, elsewhere it stays. Large files are split
+    across tasks.
     """
     lines = spark.read.text(paths)
     return lines.select(encoded_base_name(F.col("_metadata.file_path")).alias("doc_id"), F.col("value").alias("text"))

@@ -71,3 +71,8 @@ def test_command_line_pipeline_reproduces_saved_ranking(spark, scratch):
     import pytest
     with pytest.raises(FileExistsError):
         cli.rank_scores(spark, f"{out}/scores", f"{out}/ranking")
+
+
+def test_only_the_mark_at_the_start_of_a_file_is_dropped(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("\ufeffone\n\ufefftwo\n", encoding="utf-8")
+    assert sorted(r.term for r in file_jobs.file_tokens(spark, str(tmp_path)).collect()) == ["one", "two", "\ufeff"]
