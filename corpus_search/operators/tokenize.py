@@ -39,8 +39,8 @@ def spread(frame: DataFrame, per_core: int = 4) -> DataFrame:
     """Spread a scanned table over more tasks before tokenizing, only when it has too few.
 
     A small table stored as one row group arrives as one or two partitions, and a few very long
-    documents then hold up a single task. Large inputs already have many partitions and are
-    left alone, so this never adds a shuffle at scale.
+    documents then hold up a single task. Inputs with two partitions a core or more are left alone;
+    others are shuffled once. The rows are the same either way.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if frame.rdd.getNumPartitions() >= 2 * cores:

@@ -60,7 +60,7 @@ def store_imported_term_frequencies(spark: SparkSession, folder: str, dest: str)
     ti.posting_rejects(lines).write.mode("errorifexists").parquet(f"{dest}/quarantine")
     postings = ti.import_term_frequencies(lines)
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    (postings.repartitionByRange(n, "export_id", "term").sortWithinPartitions("export_id", "term", "doc_id")
+    (postings.repartitionByRange(n, "export_id", "term", "doc_id").sortWithinPartitions("export_id", "term", "doc_id")
      .write.mode("errorifexists").parquet(f"{dest}/postings"))
 
 

@@ -42,13 +42,16 @@ def _partitions(spark: SparkSession) -> int:
 
 
 def write_sorted(frame: DataFrame, dest: str, keys=("corpus_id", "term", DOC)) -> None:
-    """Write ``frame`` as Parquet range-partitioned and sorted by ``keys``."""
+    """Write ``frame`` as Parquet range-partitioned and sorted by ``keys``.
+
+    Ranges are cut by all keys, so the postings of a very common term spread over several files.
+    """
     spark = frame.sparkSession
     keys = [k for k in keys if k in frame.columns]
     if not keys:
         frame.write.mode("errorifexists").parquet(dest)
         return
-    (frame.repartitionByRange(_partitions(spark), *keys[:2]).sortWithinPartitions(*keys)
+    (frame.repartitionByRange(_partitions(spark), *keys).sortWithinPartitions(*keys)
      .write.mode("errorifexists").parquet(dest))
 
 
