@@ -124,15 +124,17 @@ def weigh_counts(counts: DataFrame, doc_freq: DataFrame, sizes: DataFrame, doc:
     return with_n.select(*by, "term", doc, (log_tf(F.col("cnt")) * idf).alias("tfidf"))
 
 
-def tfidf_from_frequencies(tf_rows: DataFrame, doc: str = "doc_id", by: Sequence[str] = ()) -> DataFrame:
+def tfidf_from_frequencies(tf_rows: DataFrame, doc: str = "doc_id", by: Sequence[str] = (),
+                           sizes: DataFrame | None = None) -> DataFrame:
     """Weight already computed term frequencies (``by..., term, doc, tf``).
 
-    N is the number of distinct documents among the postings, as when an index is rebuilt
-    from a stored term-frequency stage alone.
+    N comes from ``sizes`` (see :func:`corpus_size`). Without it, N is the number of distinct documents
+    among the postings, as when an index is rebuilt from a stored term-frequency stage alone.
     """
     counts = tf_rows.select(*by, "term", doc, "tf")
     doc_freq = counts.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("df"))
-    sizes = corpus_size(counts.select(*by, doc), doc, by)
+    if sizes is None:
+        sizes = corpus_size(counts.select(*by, doc), doc, by)
     idf = idf_table(doc_freq, sizes, by, bounded_corpora=False)
     joined = _join_terms(counts, idf.select(*by, "term", "idf"), by)
     return joined.select(*by, "term", doc, (F.col("tf") * F.col("idf")).alias("tfidf"))

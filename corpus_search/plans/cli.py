@@ -44,8 +44,9 @@ def term_frequency(spark, inputs, out):
 
 def build_index(spark, inputs, tf_out, out, parquet_out=None, n_docs=None):
     """Store term frequencies, then the weighted index (as text, and as sorted Parquet if asked)."""
-    _posting_export(file_jobs.file_term_frequencies(spark, inputs), "tf", tf_out)
-    index = file_jobs.file_index(spark, inputs, n_docs)
+    frequencies = storage.store_stage(file_jobs.file_term_frequencies(spark, inputs), "term-frequencies")
+    _posting_export(frequencies, "tf", tf_out)
+    index = file_jobs.file_index(spark, inputs, n_docs, frequencies)
     _posting_export(index, "tfidf", out)
     if parquet_out:
         index_store.store_index(index.withColumn("corpus_id", F.lit(0).cast("long")), parquet_out)
