@@ -18,7 +18,7 @@ from corpus_search.operators.rank import top_k
 
 # Places of a vector. Terms that share a place count as one in the model. Every step of the fit
 # evaluates all places of all topics on the driver, so the time grows with this number.
-PLACES = 1 << 16
+PLACES = 1 << 15
 
 
 def document_vectors(counts: DataFrame, documents: DataFrame, doc: str = "doc_id", by: str = "corpus_id",
