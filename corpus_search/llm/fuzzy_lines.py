@@ -1,52 +1,131 @@
 """Fuzzy line deduplication: keeps one occurrence of every group of nearly equal lines.
 
-Lines are normalised (lower case, digits as 0, ASCII punctuation as spaces) and fingerprinted by
-SimHash over their words. Distinct lines whose fingerprints agree in enough blocks are candidates;
-those that differ in few bits and then in few words are linked. Of each connected group the
-occurrence in the smallest document id, and there the earliest line, stays. Equal lines are one
-entry, so a line that stands in a third of all documents costs one comparison, not one a copy.
-
-Lines of fewer than ``LEAST_WORDS`` words are always kept: headings and list items repeat by nature.
+Lines are normalised (lower case, digits as 0, punctuation as spaces, letters of scripts written
+without spaces as a word each). Two lines are linked when their word edit distance is at most a
+fifth of the longer line's words. An edit touches at most two pairs of neighbouring words, so such
+lines share one of their rarest word pairs, counting one more than edits can touch: each line is
+filed under that many, and no link is lost. Each edit also changes at most two bits of a parity
+fingerprint of the words, which discards most lines that share a pair by chance. Of each connected
+group the occurrence in the smallest document id, and there the earliest line, stays. Equal lines
+are one entry, so a line that stands in a third of all documents costs one comparison, not one a copy.
+
+Very short lines are always kept: headings and list items repeat by nature.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-import numpy as np
-
-from corpus_search.llm.simhash import block_keys, majority_bits
 from corpus_search.operators.components import connected_components
 from corpus_search.sources.storage import store_stage
 
+# A line is compared if it has so many words, or so many bytes of letters.
 LEAST_WORDS = 5
-MOST_DIFFERING_BITS = 3
+LEAST_LETTERS = 8
 LEAST_SIMILARITY = 0.8
+# Words a line has for each edit that LEAST_SIMILARITY allows.
+WORDS_PER_EDIT = 5
+
+# Word pairs are ordered by their number in so many documents, counted in this many buckets.
+COUNTED_DOCUMENTS = 10_000
+BUCKETS = 2**20
+# Documents whose words are handled together.
+AT_ONCE = 64
 
 _PLAIN = bytes(b if b > 127 or chr(b).isalpha() or b == 10 else 48 if chr(b).isdigit() else 32 for b in range(256))
-LINES = "array<struct<line:int,name:binary,bits:long>>"
+_WIDE_MARKS = re.compile("[\u3000-\u3003\u3008-\u3011\u3014-\u301f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+# Thai to Tibetan, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = re.compile("([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                       "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])")
+LINES = "array<struct<line:int,name:binary,size:int,low:long,high:long,pairs:array<long>>>"
 
 
 def normalised(text: str) -> list[list[bytes]]:
     """The normalised words of each line."""
-    return [line.split() for line in text.lower().encode("utf-8", "replace").translate(_PLAIN).split(b"\n")]
+    text = text.lower()
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", _WIDE_MARKS.sub(" ", text))
+    return [line.split() for line in text.encode("utf-8", "replace").translate(_PLAIN).split(b"\n")]
+
+
+def _is_compared(words: list[bytes]) -> bool:
+    return len(words) >= LEAST_WORDS or sum(len(w) - w.count(b"0") for w in words) >= LEAST_LETTERS
+
+
+def _word_pairs(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, and of each pair of neighbours with the number of its line."""
+    hashes = np.array([xxh3_64_intdigest(w) for words in lines for w in words], np.uint64)
+    line = np.repeat(np.arange(len(lines)), [len(words) for words in lines])
+    pairs = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ hashes[1:]
+    pairs = (pairs ^ (pairs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    inside = line[:-1] == line[1:]
+    return hashes, pairs[inside], line[:-1][inside]
+
+
+def pair_counts(texts: DataFrame) -> np.ndarray:
+    """How often word pairs occur in a sample of ``texts`` (``text``), by the first bits of their hashes."""
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                pairs = _word_pairs(normalised(text.as_py() or ""))[1]
+                np.add.at(total, (pairs // np.uint64(2**64 // BUCKETS)).astype(np.int64), 1)
+        often = np.flatnonzero(total > 1)
+        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(total[often])], ["bucket", "n"])
 
-def line_prints(text: Column) -> Column:
-    """Number, digest and fingerprint of every line that has enough words."""
+    part = min(1.0, COUNTED_DOCUMENTS / max(1, texts.count()))
+    found = texts.select("text").sample(part, 1).mapInArrow(counted, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(BUCKETS, np.uint16)
+    counts[found["bucket"].to_numpy()] = np.minimum(found["n"].to_numpy(), 2**15 - 1)
+    return counts
+
+
+def fingerprints(lines: list[list[bytes]], counts: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
+    """Two halves of the parity bits and the rarest word pairs of each line (all lines have words).
+
+    A pair is its count followed by bits of its hash, so that their order is the same in all lines.
+    Beside the pairs that edits of the line can touch, one more is given.
+    """
+    if not lines:
+        return []
+    hashes, pairs, line = _word_pairs(lines)
+    size = np.array([len(words) for words in lines])
+    starts = np.cumsum(size) - size
+    bits, upper = np.uint64(1) << (hashes & np.uint64(63)), (hashes & np.uint64(64)) > 0
+    low, high = (np.bitwise_xor.reduceat(np.where(half, bits, np.uint64(0)), starts).view(np.int64) for half in (~upper, upper))
+    count = counts[(pairs // np.uint64(2**64 // BUCKETS)).astype(np.int64)].astype(np.uint64)
+    keys = (count << np.uint64(48) | pairs & np.uint64(2**48 - 1)).view(np.int64)
+    keys = keys[np.lexsort((keys, line))]
+    # A line one word short of another edit may be compared with one that has the word.
+    touched = 2 * (size // WORDS_PER_EDIT) + (size % WORDS_PER_EDIT == WORDS_PER_EDIT - 1)
+    begin = starts - np.arange(len(size))
+    return [(a, b, np.unique(keys[i:i + n + 1]) if n else keys[:0])
+            for a, b, i, n in zip(low.tolist(), high.tolist(), begin.tolist(), touched.tolist())]
+
+
+def line_prints(text: Column, counts: np.ndarray) -> Column:
+    """Number, digest and fingerprints of every line that is compared."""
 
     @F.arrow_udf(returnType=LINES)
     def printed(texts: pa.Array) -> pa.Array:
         rows = []
-        for t in texts:
-            lines = [(i, words) for i, words in enumerate(normalised(t.as_py() or "")) if len(words) >= LEAST_WORDS]
-            rows.append([{"line": i, "name": xxh3_128_digest(b" ".join(words)),
-                          "bits": majority_bits(np.array([xxh3_64_intdigest(w) for w in words], "<u8")) - 2**63}
-                         for i, words in lines])
-        return pa.array(rows, pa.list_(pa.struct([("line", pa.int32()), ("name", pa.binary()), ("bits", pa.int64())])))
+        for at in range(0, len(texts), AT_ONCE):
+            found = [[(i, words) for i, words in enumerate(normalised(t.as_py() or "")) if _is_compared(words)]
+                     for t in texts[at:at + AT_ONCE]]
+            prints = iter(fingerprints([words for lines in found for _, words in lines], counts))
+            rows += [[{"line": i, "name": xxh3_128_digest(b" ".join(words)), "size": len(words), "low": low, "high": high,
+                       "pairs": pairs} for (i, words), (low, high, pairs) in zip(lines, prints)] for lines in found]
+        return pa.array(rows, pa.list_(pa.struct([
+            ("line", pa.int32()), ("name", pa.binary()), ("size", pa.int32()), ("low", pa.int64()), ("high", pa.int64()),
+            ("pairs", pa.list_(pa.int64()))])))
 
     return printed(text)
 
@@ -84,20 +163,45 @@ def _similar(a: Column, b: Column) -> Column:
     return compared(a, b)
 
 
-def _links(entries: DataFrame, documents: DataFrame) -> DataFrame:
-    """``a, b``: names of distinct lines that are nearly equal."""
-    keyed = entries.select("name", "bits", "first", F.explode(block_keys(F.col("bits"), MOST_DIFFERING_BITS)).alias("key"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    close = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= MOST_DIFFERING_BITS
-    pairs = store_stage(a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.name") < F.col("b.name")) & close).select(
-        F.col("a.name").alias("a"), F.col("b.name").alias("b"), F.col("a.first").alias("at_a"),
-        F.col("b.first").alias("at_b")).distinct(), "lines")
+def _may_be_similar(a: str, b: str) -> Column:
+    """False only where sizes or parity bits need more edits than the longer line allows."""
+    edits = F.floor(F.greatest(f"{a}.size", f"{b}.size") / WORDS_PER_EDIT)
+    differing = [F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("low", "high")]
+    return (F.abs(F.col(f"{a}.size") - F.col(f"{b}.size")) <= edits) & (differing[0] + differing[1] <= 2 * edits)
+
+
+def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """``a, b``: ids of those ``pairs`` (``a, b, at_a, at_b``) that are nearly equal."""
+    pairs = store_stage(pairs.distinct(), "lines")
     places = pairs.select(F.explode(F.array("at_a", "at_b")).alias("at")).distinct().select(F.col("at.doc").alias("doc"), "at")
     lines = store_stage(places.join(documents, "doc").select("at", F.split("text", "\n")[F.col("at.line")].alias("line"))
                         .dropDuplicates(["at"]), "lines")
     texts = (pairs.join(lines.select(F.col("at").alias("at_a"), F.col("line").alias("line_a")), "at_a")
              .join(lines.select(F.col("at").alias("at_b"), F.col("line").alias("line_b")), "at_b"))
-    return texts.where(_similar(F.col("line_a"), F.col("line_b"))).select("a", "b")
+    return store_stage(texts.where(_similar(F.col("line_a"), F.col("line_b"))).select("a", "b"), "lines")
+
+
+def _links(entries: DataFrame, documents: DataFrame) -> DataFrame:
+    """``a, b``: ids of distinct lines that are nearly equal, enough of them to connect all that are.
+
+    Lines are first compared with one line for each of their word pairs. Only those that this leaves
+    in different groups are then compared with each other, so many variants of a line make few pairs.
+    """
+    marks = entries.select("id", F.struct("id", "size", "low", "high", "first").alias("mark"))
+    same = Window.partitionBy("pair")
+    shared = store_stage(entries.select(F.explode("pairs").alias("pair"), "id")
+                         .select("pair", "id", F.min("id").over(same).alias("least"), F.max("id").over(same).alias("most"))
+                         .where("least < most").drop("most"), "lines")
+    ends = [F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.first").alias("at_a"), F.col("b.first").alias("at_b")]
+    stars = (shared.where("id != least").select("id", "least").distinct().join(marks.withColumnRenamed("mark", "b"), "id")
+             .drop("id").join(marks.select(F.col("id").alias("least"), F.col("mark").alias("a")), "least"))
+    near = _linked(stars.where(_may_be_similar("a", "b")).select(*ends), documents)
+    groups = connected_components(near).withColumnRenamed("node", "id")
+    placed = store_stage(marks.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "lines")
+    left = store_stage(shared.select("pair", "id").join(placed, "id").select("pair", "component", "mark.*"), "lines")
+    a, b = left.alias("a"), left.alias("b")
+    apart = (F.col("a.pair") == F.col("b.pair")) & (F.col("a.component") < F.col("b.component"))
+    return near.unionByName(_linked(a.join(b, apart & _may_be_similar("a", "b")).select(*ends), documents))
 
 
 def drop_repeated_lines(documents: DataFrame, doc: str = "doc_id", text: str = "text",
@@ -108,12 +212,14 @@ def drop_repeated_lines(documents: DataFrame, doc: str = "doc_id", text: str = "
     lines; rows without an id stay as they are. ``removed`` must not be a column of ``documents``.
     """
     keyed = documents.select(F.col(doc).alias("doc"), F.col(text).alias("text")).where("doc is not null")
-    lines = store_stage(keyed.select("doc", F.explode(line_prints(F.col("text"))).alias("l")).select("doc", "l.*"), "lines")
-    entries = store_stage(lines.groupBy("name").agg(F.first("bits").alias("bits"), F.min(F.struct("doc", "line")).alias("first")),
-                          "lines")
-    linked = connected_components(_links(entries, keyed)).withColumnRenamed("node", "name")
-    grouped = store_stage(entries.join(linked, "name", "left").select(
-        "name", F.coalesce("component", "name").alias("component"), "first"), "lines")
+    lines = store_stage(keyed.select("doc", F.explode(line_prints(F.col("text"), pair_counts(keyed))).alias("l")).select("doc", "l.*"),
+                        "lines")
+    first = F.min(F.struct("doc", "line", "size", "low", "high", "pairs"))
+    entries = store_stage(lines.groupBy("name").agg(first.alias("first")).select(
+        F.monotonically_increasing_id().alias("id"), "name", F.struct("first.doc", "first.line").alias("first"), "first.size", "first.low", "first.high", "first.pairs"), "lines")
+    linked = connected_components(_links(entries, keyed)).withColumnRenamed("node", "id")
+    grouped = store_stage(entries.join(linked, "id", "left").select(
+        "name", F.coalesce("component", "id").alias("component"), "first"), "lines")
     stay = store_stage(grouped.groupBy("component").agg(F.min("first").alias("stays")), "lines")
     named = store_stage(grouped.join(stay, "component").select("name", "stays"), "lines")
     gone = (lines.join(named, "name").where((F.col("doc") != F.col("stays.doc")) | (F.col("line") != F.col("stays.line")))

@@ -64,6 +64,37 @@ def test_lines_keep_their_first_occurrence(spark):
     assert got[3].text is None and got[4].text == "" and got[1].n_removed_lines == 1
 
 
+def test_lines_at_the_limit_are_linked_as_by_brute_force(spark):
+    rng = random.Random(8)
+    lines = []
+    for size in [*range(4, 16), 20, 30, 60, 150] * 4:
+        line = [rng.choice(["the", "of", "and", *(words(rng, 1) for _ in range(4))]) for _ in range(size)]
+        lines.append(line)
+        for edits in (size // 5, size // 5 + 1):
+            near = list(line)
+            for at in rng.sample(range(size), edits):
+                near[at] = rng.choice(["", "changed", near[at] + " added"])
+            lines.append(" ".join(near).split())
+    texts = [" ".join(line) for line in lines]
+    compared = [fuzzy_lines.normalised(t)[0] for t in texts]
+    groups = list(range(len(lines)))
+    for i, a in enumerate(compared):
+        for j, b in enumerate(compared[:i]):
+            if groups[i] != groups[j] and fuzzy_lines.are_similar(a, b):
+                low, high = sorted((groups[i], groups[j]))
+                groups = [low if g == high else g for g in groups]
+    got = {r.doc_id: r.n_removed_lines for r in fuzzy_lines.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert got == {i: int(g != i) for i, g in enumerate(groups)} and 50 < sum(got.values()) < 130
+
+
+def test_copies_of_short_lines_and_of_lines_without_spaces_go(spark):
+    chinese = "今天天气很好我们去公园散步"
+    texts = ["All rights reserved.", "all rights reserved", "1,234,567.00", "7,654,321.00", "See also", "See also",
+             chinese, chinese + "。", chinese.replace("公", "花")]
+    got = {r.doc_id: r.n_removed_lines for r in fuzzy_lines.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == [0, 1, 0, 0, 0, 0, 0, 1, 1]
+
+
 def test_word_edit_similarity_matches_the_table():
     rng = random.Random(7)
     for _ in range(400):
