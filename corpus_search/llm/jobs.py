@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_search.llm import (
-    byte_pairs, fuzzy_lines, license_scans, packing, quality_rules, repeated_passages, secret_scans, simhash,
-    spherical_caps, url_filters,
+    byte_pairs, collocations, fuzzy_lines, license_scans, packing, quality_rules, repeated_passages, secret_scans,
+    simhash, spherical_caps, url_filters, vector_codes,
 )
 from corpus_search.sources.storage import store_stage
 from corpus_search.sources.tables import read_table
@@ -112,3 +112,13 @@ def documents_without_repeated_passages(spark: SparkSession, tables: str) -> Dat
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda sum_, r: sum_ + r["end"] - r["start"])
     return found.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(collocations.phrase_counts(read_table(spark, tables, "documents")))
+
+
+def compressed_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """A four-byte code for every embedding, with what it loses."""
+    return vector_codes.compress(read_table(spark, tables, "embeddings"))
