@@ -74,7 +74,7 @@ def idf_table(doc_freq: DataFrame, sizes: DataFrame, by: Sequence[str] = (),
     return _attach_sizes(doc_freq, sizes, by, bounded_corpora).select(*by, "term", "df", "n_docs", idf.alias("idf"))
 
 
-def _join_terms(postings: DataFrame, terms: DataFrame, by: Sequence[str]) -> DataFrame:
+def join_terms(postings: DataFrame, terms: DataFrame, by: Sequence[str]) -> DataFrame:
     """Postings with the columns of their term's row.
 
     Rows per term come from an aggregate. Joined directly, its partitioning would be kept, and adaptive
@@ -93,7 +93,7 @@ def weight_postings(counts: DataFrame, idf: DataFrame, doc: str = "doc_id",
     An equi-join on the term: adaptive execution broadcasts the idf side when its measured size
     is small and otherwise splits the partitions of very common terms.
     """
-    joined = _join_terms(counts, idf.select(*by, "term", "idf"), by)
+    joined = join_terms(counts, idf.select(*by, "term", "idf"), by)
     return joined.select(*by, "term", doc, (log_tf(F.col("cnt")) * F.col("idf")).alias("tfidf"))
 
 
@@ -118,7 +118,7 @@ def weigh_counts(counts: DataFrame, doc_freq: DataFrame, sizes: DataFrame, doc:
     adaptive execution broadcast it when small and shuffle-join otherwise), and N afterwards
     through the one-row-per-corpus table.
     """
-    with_df = _join_terms(counts, doc_freq.select(*by, "term", "df"), by)
+    with_df = join_terms(counts, doc_freq.select(*by, "term", "df"), by)
     with_n = _attach_sizes(with_df, sizes, by, bounded_corpora)
     idf = real_idf("n_docs", "df") if real_division else integer_idf("n_docs", "df")
     return with_n.select(*by, "term", doc, (log_tf(F.col("cnt")) * idf).alias("tfidf"))
@@ -136,5 +136,5 @@ def tfidf_from_frequencies(tf_rows: DataFrame, doc: str = "doc_id", by: Sequence
     if sizes is None:
         sizes = corpus_size(counts.select(*by, doc), doc, by)
     idf = idf_table(doc_freq, sizes, by, bounded_corpora=False)
-    joined = _join_terms(counts, idf.select(*by, "term", "idf"), by)
+    joined = join_terms(counts, idf.select(*by, "term", "idf"), by)
     return joined.select(*by, "term", doc, (F.col("tf") * F.col("idf")).alias("tfidf"))

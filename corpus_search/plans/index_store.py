@@ -146,7 +146,7 @@ def rebuild_index(texts: DataFrame, corpora: DataFrame | None, root: str,
     documents = spark.read.parquet(f"{stage}/documents")
     sizes = w.corpus_size(documents, DOC, BY, corpora)
     idf = w.idf_table(w.document_frequency(tf, BY), sizes, BY)
-    index = (tf.join(idf.select(*BY, "term", "idf"), [*BY, "term"])
+    index = (w.join_terms(tf, idf.select(*BY, "term", "idf"), BY)
              .select(*BY, "term", DOC, (F.col("tf") * F.col("idf")).alias("tfidf")))
     return publish(spark, root, {"index": index})
 

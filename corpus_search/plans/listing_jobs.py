@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corpus_search.functions.text import line_array, text_token_array
 from corpus_search.operators import search as search_ops
-from corpus_search.operators import duplicates, postings, sketches, stats
+from corpus_search.operators import duplicates, postings, similarity, sketches, stats
 from corpus_search.operators import tokenize as tok
 from corpus_search.operators import weights as w
 from corpus_search.operators.rank import rank, top_k
@@ -270,6 +270,12 @@ def near_duplicate_pairs_of_corpora(spark: SparkSession, folder: str) -> DataFra
     return duplicates.near_duplicate_pairs(counts, 0.9, DOC, BY)
 
 
+def similar_documents_of_corpora(spark: SparkSession, folder: str) -> DataFrame:
+    """corpus_id, doc_id, position, other_doc_id, cosine: the five most similar documents of each document."""
+    best = similarity.most_similar(tfidf_of_corpora(spark, folder), 5, DOC, BY)
+    return best.withColumnRenamed("other", "other_doc_id")
+
+
 def unknown_change_kinds_of_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Listing rows whose change kind is not add, modify or delete (a validation report).
 
