@@ -111,14 +111,18 @@ def keyed_requests(requests: DataFrame, by: Sequence[str] = ("corpus_id",), key:
             .select(key, *by, *query_key(text)))
 
 
+def query_words(requests: DataFrame, by: Sequence[str] = ("corpus_id",), text: str = "query_text") -> DataFrame:
+    """``by..., _q1, _q2, term, times``: the words of each distinct normalized query of each corpus."""
+    queries = (requests.where(normalized_query(text).isNotNull())
+               .select(*by, *query_key(text), query_word_array(F.col(text)).alias("_words"))
+               .dropDuplicates([*by, *QUERY_KEY]))
+    return (queries.select(*by, *QUERY_KEY, F.explode("_words").alias("term"))
+            .groupBy(*by, *QUERY_KEY, "term").agg(F.count(F.lit(1)).alias("times")))
+
+
 def score_distinct_queries(index: DataFrame, requests: DataFrame, doc: str = "doc_id",
                            by: Sequence[str] = ("corpus_id",), text: str = "query_text",
                            weight: str = "tfidf") -> DataFrame:
     """``by..., _q1, _q2, doc, score`` for each distinct normalized query of each corpus."""
-    queries = (requests.where(normalized_query(text).isNotNull())
-               .select(*by, *query_key(text), query_word_array(F.col(text)).alias("_words"))
-               .dropDuplicates([*by, *QUERY_KEY]))
-    words = (queries.select(*by, *QUERY_KEY, F.explode("_words").alias("term"))
-             .groupBy(*by, *QUERY_KEY, "term").agg(F.count(F.lit(1)).alias("times")))
-    hits = words.join(index.select(*by, "term", doc, weight), [*by, "term"])
+    hits = query_words(requests, by, text).join(index.select(*by, "term", doc, weight), [*by, "term"])
     return hits.groupBy(*by, *QUERY_KEY, doc).agg(F.sum(F.col(weight) * F.col("times")).alias("score"))
