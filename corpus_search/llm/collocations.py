@@ -30,11 +30,11 @@ LONGEST = 3
 LEAST = 10
 # Suffixes that one task sorts at a time, about. The driver and each task hold the first suffix of every
 # route, cut to EDGE_LETTERS a word: less than 0.0001 of the text.
-PER_ROUTE = 2_000_000
+PER_ROUTE = 1_000_000
 SAMPLES_PER_ROUTE = 64
 EDGE_LETTERS = 16
 # Texts are cut into words this many bytes at a time; a longer text is cut on its own.
-BYTES_AT_A_TIME = 1 << 24
+BYTES_AT_A_TIME = 1 << 23
 
 PIECE_END = "."
 
@@ -222,7 +222,9 @@ def phrase_counts(documents: DataFrame, text: str = "text", lang: str = "lang",
     def mine(group: pa.Table) -> pa.Table:
         return phrases_of_route(group, longest, least)
 
-    routed = texts.mapInArrow(route, "lang string, route int, words array<string>, codes binary, counts binary")
+    n_routes = sum(len(found) + 1 for found in edges.values()) + 1
+    routed = (texts.mapInArrow(route, "lang string, route int, words array<string>, codes binary, counts binary")
+              .repartition(max(n_routes, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "lang", "route"))
     found = routed.groupBy("lang", "route").applyInArrow(mine, "lang string, n_words int, phrase string, found long")
     total = found.groupBy("lang", "n_words", "phrase").agg(F.sum("found").alias("found"))
     return total.where((F.col("found") >= least) | (F.col("n_words") == 0))
