@@ -1,4 +1,4 @@
-"""Stored indexes: published versions, a staged rebuild that resumes, and incremental merges.
+"""Stored indexes: published versions and a staged rebuild that resumes.
 
 Layout under a root folder (any Hadoop file system):
 
@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from corpus_search.functions.weights import log_tf
 from corpus_search.operators import tokenize as tok
 from corpus_search.operators import weights as w
-from corpus_search.sources import listing as lst
-from corpus_search.session import work_dir
 from corpus_search.sources import storage
 
 BY = ("corpus_id",)
@@ -33,7 +31,7 @@ DOC = "doc_id"
 STAGE_MARKER = "_STAGE_COMPLETE"
 
 
-def _version_name() -> str:
+def version_name() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -56,19 +54,15 @@ def write_sorted(frame: DataFrame, dest: str, keys=("corpus_id", "term", DOC)) -
 
 
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-            keys=("corpus_id", "term", DOC), unsorted: tuple[str, ...] = ()) -> str:
+            keys=("corpus_id", "term", DOC)) -> str:
     """Write ``tables`` (name -> DataFrame) as one new version and make it current atomically.
 
-    Tables are stored sorted by ``keys`` for lookups, except those named in ``unsorted``
-    (internal state read only as a whole).
+    Tables are stored sorted by ``keys`` for lookups.
     """
-    version = _version_name()
+    version = version_name()
     staged = f"{root}/staging/{version}"
     for name, frame in tables.items():
-        if name in unsorted:
-            frame.write.mode("errorifexists").parquet(f"{staged}/{name}")
-        else:
-            write_sorted(frame, f"{staged}/{name}", keys)
+        write_sorted(frame, f"{staged}/{name}", keys)
     storage.write_marker(spark, f"{staged}/{STAGE_MARKER}", version)
     target = f"{root}/published/{version}"
     if not storage.rename(spark, staged, target):
@@ -112,7 +106,7 @@ def _complete_stage(spark: SparkSession, folder: str) -> str | None:
 def store_term_frequency_stage(texts: DataFrame, root: str) -> str:
     """Stage 1: term counts and frequencies plus the list of documents (for N), stored."""
     spark = texts.sparkSession
-    attempt = f"{_stage_folder(texts, root)}/{_version_name()}"
+    attempt = f"{_stage_folder(texts, root)}/{version_name()}"
     counts = w.term_counts(tok.tokens(texts, [*BY, DOC], "content"), DOC, BY)
     write_sorted(counts.select(*BY, "term", DOC, "cnt", log_tf(F.col("cnt")).alias("tf")), f"{attempt}/tf")
     write_sorted(texts.select(*BY, DOC).distinct(), f"{attempt}/documents", keys=(*BY, DOC))
@@ -149,90 +143,3 @@ def rebuild_index(texts: DataFrame, corpora: DataFrame | None, root: str,
     index = (w.join_terms(tf, idf.select(*BY, "term", "idf"), BY)
              .select(*BY, "term", DOC, (F.col("tf") * F.col("idf")).alias("tfidf")))
     return publish(spark, root, {"index": index})
-
-
-# ---- incremental merges ---------------------------------------------------------------------
-
-_PATH_COLUMNS = ("corpus_id", "path", "file_name", "version_id", "modified_at", "change_kind")
-
-
-def _kept(paths: DataFrame) -> DataFrame:
-    return paths.where((F.col("change_kind") != "delete") & ~lst.is_hidden(F.col("file_name")))
-
-
-def merge_listing(listing_rows: DataFrame, corpora: DataFrame | None, root: str) -> str:
-    """Merge newly listed rows into the stored index and publish the result.
-
-    Stored state: ``paths`` (latest version of every path seen), ``path_counts`` (term counts of
-    each kept path), ``doc_counts`` (term counts per document) and ``index``. Only paths whose
-    latest version changes are tokenized again; documents sharing a changed path's name are
-    re-summed from stored path counts; corpora with any change are re-weighted, since N and df
-    may move every weight there. Rows older than what is stored change nothing, so merging the
-    same rows again publishes an identical index.
-    """
-    spark = listing_rows.sparkSession
-    previous = current_version(spark, root)
-    incoming = lst.latest_versions(listing_rows.select(*_PATH_COLUMNS, "content"))
-    if previous is None:
-        changed = incoming
-        old_paths = None
-    else:
-        old_paths = spark.read.parquet(f"{previous}/paths")
-        stored = old_paths.select("path", F.col("modified_at").alias("_old_at"), F.col("version_id").alias("_old_v"))
-        newer = ((F.col("modified_at") > F.col("_old_at"))
-                 | ((F.col("modified_at") == F.col("_old_at")) & (F.col("version_id") > F.col("_old_v"))))
-        changed = (incoming.join(stored, "path", "left")
-                   .where(F.col("_old_at").isNull() | newer).drop("_old_at", "_old_v"))
-    # The changed rows are read several times below; a table in the shared folder fixes them.
-    changed_dir = work_dir(spark, "changed-paths")
-    changed.write.parquet(changed_dir)
-    changed = spark.read.parquet(changed_dir)
-    if previous is not None and changed.isEmpty():
-        return previous
-
-    changed_paths = changed.select(*_PATH_COLUMNS)
-    new_texts = _kept(changed).select(*BY, "path", F.col("file_name").alias(DOC), "content")
-    new_path_counts = w.term_counts(tok.tokens(new_texts, [*BY, "path", DOC], "content"), DOC, [*BY, "path"])
-    new_path_counts = new_path_counts.select(*BY, "path", DOC, "term", "cnt")
-
-    if previous is None:
-        paths = changed_paths
-        path_counts = new_path_counts
-        affected_docs = None
-    else:
-        touched = changed_paths.select("path")
-        paths = old_paths.join(touched, "path", "left_anti").unionByName(changed_paths)
-        old_counts = spark.read.parquet(f"{previous}/path_counts")
-        path_counts = old_counts.join(touched, "path", "left_anti").unionByName(new_path_counts)
-        affected_docs = (changed_paths.select(*BY, F.col("file_name").alias(DOC))
-                         .unionByName(old_paths.join(touched, "path", "left_semi")
-                                      .select(*BY, F.col("file_name").alias(DOC)))
-                         .distinct())
-
-    kept_paths = _kept(paths).select(*BY, "path", F.col("file_name").alias(DOC))
-    live_counts = path_counts.join(kept_paths.select("path"), "path", "left_semi")
-    if affected_docs is None:
-        doc_counts = live_counts.groupBy(*BY, "term", DOC).agg(F.sum("cnt").cast("long").alias("cnt"))
-    else:
-        recomputed = (live_counts.join(affected_docs, [*BY, DOC], "left_semi")
-                      .groupBy(*BY, "term", DOC).agg(F.sum("cnt").cast("long").alias("cnt")))
-        old_doc_counts = spark.read.parquet(f"{previous}/doc_counts")
-        doc_counts = old_doc_counts.join(affected_docs, [*BY, DOC], "left_anti").unionByName(recomputed)
-
-    documents = kept_paths.select(*BY, DOC).distinct()
-    sizes = w.corpus_size(documents, DOC, BY, corpora)
-    if previous is None:
-        reweighed = doc_counts
-        untouched = None
-    else:
-        # One row per corpus with a change: bounded by the corpus registry.
-        touched_corpora = F.broadcast(changed_paths.select(*BY).distinct())
-        reweighed = doc_counts.join(touched_corpora, list(BY), "left_semi")
-        old_index = spark.read.parquet(f"{previous}/index")
-        untouched = old_index.join(touched_corpora, list(BY), "left_anti")
-    index = w.weigh_counts(reweighed, w.document_frequency(reweighed, BY), sizes, DOC, BY)
-    if untouched is not None:
-        index = untouched.unionByName(index)
-    return publish(spark, root, {"paths": paths, "path_counts": path_counts,
-                                 "doc_counts": doc_counts, "index": index},
-                   unsorted=("paths", "path_counts", "doc_counts"))

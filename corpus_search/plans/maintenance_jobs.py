@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from corpus_search.operators import search as search_ops
 from corpus_search.plans import index_store as store
 from corpus_search.plans import listing_jobs as lj
+from corpus_search.plans import live_index
 from corpus_search.session import work_dir
 from corpus_search.sources.tables import read_table
 
@@ -45,6 +46,6 @@ def incremental_upsert(spark: SparkSession, folder: str, cutoff: dt.datetime = I
     listing, corpora = read_table(spark, folder, "corpus_files"), read_table(spark, folder, "corpora")
     root = work_dir(spark, "incremental")
     moment = F.lit(cutoff).cast("timestamp")
-    store.merge_listing(listing.where(F.col("listed_at") < moment), corpora, root)
-    store.merge_listing(listing.where(F.col("listed_at") >= moment), corpora, root)
-    return store.read_current(spark, root)
+    live_index.merge_listing(listing.where(F.col("listed_at") < moment), root)
+    live_index.merge_listing(listing.where(F.col("listed_at") >= moment), root)
+    return live_index.read_index(spark, root, corpora)

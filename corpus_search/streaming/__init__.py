@@ -3,5 +3,5 @@
 Each job takes a streaming DataFrame (any source: a folder that part files land in, a message
 queue) plus folders for its output and checkpoint, and returns the started StreamingQuery.
 Outputs are exactly-once: either Spark's file sink with its commit log, or a table that each
-micro-batch replaces atomically with a new version (so a replayed batch gives the same table).
+micro-batch adds its changed rows to (a replayed batch replaces its own rows).
 """

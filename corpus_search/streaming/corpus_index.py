@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from corpus_search.plans import index_store
+from corpus_search.plans import live_index
 
 
-def start_corpus_index(stream: DataFrame, corpora: DataFrame | None, root: str, checkpoint_dir: str) -> StreamingQuery:
-    """Merge each micro-batch of listing rows into the stored index (see index_store.merge_listing).
+def start_corpus_index(stream: DataFrame, root: str, checkpoint_dir: str) -> StreamingQuery:
+    """Merge each micro-batch of listing rows into the stored index (see live_index.merge_listing).
 
     A newer version of a path wins by modified_at whatever order rows arrive in, and merging a
-    replayed batch again publishes the same index, so restarts neither lose nor double rows.
+    replayed batch again changes nothing, so restarts neither lose nor double rows.
     """
-    def step(batch: DataFrame, batch_id: int) -> None:
-        index_store.merge_listing(batch, corpora, root)
-    return (stream.writeStream.outputMode("append").foreachBatch(step)
+    return (stream.writeStream.outputMode("append").foreachBatch(lambda batch, batch_id: live_index.merge_listing(batch, root))
             .option("checkpointLocation", checkpoint_dir).start())

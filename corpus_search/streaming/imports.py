@@ -6,29 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from corpus_search.sources import text_import as ti
-from corpus_search.streaming.tables import read_table_version
-from corpus_search.plans import index_store
+from corpus_search.streaming.tables import write_changes
 
 KEYS = ("export_id", "term", "doc_id")
 
 
-def merge_postings(current: DataFrame | None, batch_lines: DataFrame) -> DataFrame:
-    """Postings after adding a batch of valid lines: per key the line last in (file, line) order.
+def start_tf_import(stream: DataFrame, root: str, checkpoint_dir: str) -> StreamingQuery:
+    """Keep a table of postings current, keyed by ``KEYS`` (see :mod:`corpus_search.streaming.tables`).
 
-    The survivor rule is a maximum, so the result does not depend on arrival order.
+    Spark's state store remembers the last line of every posting in (file, line number) order, whatever order
+    lines arrive in. A batch writes only the postings whose last line it changes. Choose the RocksDB state
+    store for exports that outgrow memory.
     """
-    incoming = ti.parsed_postings(batch_lines).select(*KEYS, "tf", "line_id", "file_path", "line_no")
-    combined = incoming if current is None else current.unionByName(incoming)
-    return ti.latest_postings(combined, keep=("line_id", "file_path", "line_no"))
-
-
-def start_tf_import(stream: DataFrame, root: str, quarantine_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Parse each batch; invalid lines go to the quarantine folder, valid ones are upserted."""
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        (ti.posting_rejects(batch).write.mode("overwrite")
-         .parquet(f"{quarantine_dir}/batch_id={batch_id}"))
-        current = read_table_version(spark, root)
-        index_store.publish(spark, root, {"table": merge_postings(current, batch)}, keys=KEYS)
-    return (stream.writeStream.outputMode("append").foreachBatch(step)
+    postings = ti.latest_postings(ti.parsed_postings(stream))
+    return (postings.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_changes(batch, root, batch_id))
             .option("checkpointLocation", checkpoint_dir).start())
+
+
+def start_tf_quarantine(stream: DataFrame, quarantine_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Append every line that is no posting, with the reason, to a Parquet table exactly once."""
+    return (ti.posting_rejects(stream).writeStream.format("parquet").outputMode("append")
+            .option("path", quarantine_dir).option("checkpointLocation", checkpoint_dir).start())

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from corpus_search.plans import index_store as store
 from corpus_search.plans import listing_jobs as lj
+from corpus_search.plans import live_index
 from corpus_search.plans import maintenance_jobs as jobs
+from corpus_search.sources import listing as lst
 from corpus_search.sources import storage
 from corpus_search.sources.tables import read_table
 
@@ -54,13 +56,30 @@ def test_incremental_merge_equals_full_build_and_is_idempotent(spark, tables, sc
     listing, corpora = read_table(spark, tables, "corpus_files"), read_table(spark, tables, "corpora")
     root = os.path.join(scratch, "inc")
     cut = F.lit(jobs.INCREMENTAL_CUTOFF).cast("timestamp")
-    store.merge_listing(listing.where(F.col("listed_at") < cut), corpora, root)
-    second = store.merge_listing(listing.where(F.col("listed_at") >= cut), corpora, root)
+    live_index.merge_listing(listing.where(F.col("listed_at") < cut), root)
+    second = live_index.merge_listing(listing.where(F.col("listed_at") >= cut), root)
     full = lj.tfidf_of_corpora(spark, tables)
-    assert same_index(store.read_current(spark, root), full)
-    third = store.merge_listing(listing.where(F.col("listed_at") >= cut), corpora, root)
-    assert third == second
-    assert same_index(store.read_current(spark, root), full)
+    assert same_index(live_index.read_index(spark, root, corpora), full)
+    assert live_index.merge_listing(listing.where(F.col("listed_at") >= cut), root) == second
+    assert live_index.merge_listing(listing, root) == second
+
+
+def test_a_changed_file_rewrites_only_its_bucket(spark, small_tables, scratch):
+    listing, corpora = read_table(spark, small_tables, "corpus_files"), read_table(spark, small_tables, "corpora")
+    root = os.path.join(scratch, "one-file")
+    live_index.merge_listing(listing, root, buckets=16)
+    before = live_index.current_manifest(spark, root)
+    one = lst.kept_files(listing).where("content is not null").orderBy("path").limit(1)
+    edited = one.withColumn("content", F.lit("brand new words")).withColumn("modified_at", F.col("modified_at") + F.expr("interval 1 day"))
+    version = live_index.merge_listing(edited, root)
+    after = live_index.current_manifest(spark, root)
+    for table in ("files", "counts"):
+        assert sum(v == version for v in after[table].values()) == 1
+        assert {b: v for b, v in after[table].items() if v != version}.items() <= before[table].items()
+    assert same_index(live_index.read_index(spark, root, corpora), lj.corpus_index(lj.corpus_texts(listing.unionByName(edited)), corpora))
+    gone = edited.withColumn("change_kind", F.lit("delete")).withColumn("modified_at", F.col("modified_at") + F.expr("interval 1 day"))
+    live_index.merge_listing(gone, root)
+    assert live_index.read_counts(spark, root).where("term = 'brand'").isEmpty()
 
 
 def test_rebuild_counts_changed_texts_anew(spark, scratch):

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from corpus_search.streaming import imports, requests
-from corpus_search.streaming.tables import read_table_version
+from corpus_search.streaming.tables import read_keyed_table, take_snapshot
 
 LINE_SCHEMA = "line_id long, export_id long, file_path string, line_no long, line string"
 REQUEST_SCHEMA = "request_id long, corpus_id long, query_text string, sent_at timestamp, received_at timestamp"
@@ -29,12 +29,15 @@ def test_tf_import_keeps_the_later_line_whatever_arrives_first(spark, scratch):
     land(spark, [(1, 7, "run/part-1", 5, "a#####d.txt\t2.0"), (2, 7, "run/part-1", 6, "junk")], LINE_SCHEMA, source)
     stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
     root, quarantine, checkpoint = (os.path.join(scratch, n) for n in ("table", "quarantine", "ckpt"))
-    run(imports.start_tf_import(stream, root, quarantine, checkpoint))
+    run(imports.start_tf_import(stream, root, checkpoint))
+    run(imports.start_tf_quarantine(stream, quarantine, f"{checkpoint}-bad"))
+    take_snapshot(spark, root, imports.KEYS)
     land(spark, [(3, 7, "run/part-0", 9, "a#####d.txt\t1.0"), (4, 7, "run/part-1", 7, "b#####d.txt\t1.0")],
          LINE_SCHEMA, source)
     stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-    run(imports.start_tf_import(stream, root, quarantine, checkpoint))
-    table = {(r.term, r.doc_id): (r.tf, r.line_id) for r in read_table_version(spark, root).collect()}
+    run(imports.start_tf_import(stream, root, checkpoint))
+    run(imports.start_tf_quarantine(stream, quarantine, f"{checkpoint}-bad"))
+    table = {(r.term, r.doc_id): (r.tf, r.line_id) for r in read_keyed_table(spark, root, imports.KEYS).collect()}
     assert table == {("a", "d.txt"): (2.0, 1), ("b", "d.txt"): (1.0, 4)}
     assert [r.line_id for r in spark.read.parquet(quarantine).collect()] == [2]
 
@@ -65,5 +68,5 @@ def test_hourly_word_counts_update_late_windows(spark, scratch):
     stream = spark.readStream.schema(REQUEST_SCHEMA).parquet(source)
     run(requests.start_hourly_word_counts(stream, root, checkpoint))
     got = {(r.window_start.hour, r.term): (r.n_requests, r.n_occurrences)
-           for r in read_table_version(spark, root).collect()}
+           for r in read_keyed_table(spark, root, requests.WINDOW_KEYS).collect()}
     assert got == {(10, "the"): (2, 3), (10, "license"): (1, 1), (11, "the"): (1, 1)}
