@@ -55,13 +55,17 @@ def estimated_document_frequency(counts: DataFrame, by: Sequence[str] = ("corpus
 
 
 def heavy_terms(token_rows: DataFrame, share: float = 0.001, by: Sequence[str] = ("corpus_id",)) -> DataFrame:
-    """``by..., term, cf_estimate`` for terms making up at least ``share`` of a corpus's tokens.
+    """``by..., term, cf_estimate`` for the terms that make up ``share`` of a corpus's tokens, from a frequent-items sketch.
 
-    Term totals are summed with map-side partial aggregation, so each task holds at most its
-    own distinct terms (and spills beyond memory); the corpus totals are one row per corpus.
+    Every task keeps at most a fixed number of terms for each corpus, however large the vocabulary, and only
+    these sketches are shuffled and merged. A count is off by at most an eighth of ``share`` of all tokens. Terms
+    from three quarters of ``share`` on are reported, so none with the full share is missed and none with less
+    than half of it appears.
     """
-    cf = token_rows.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("cf"))
-    totals = cf.groupBy(*by).agg(F.sum("cf").alias("_total"))
-    joined = cf.join(F.broadcast(totals), list(by)) if by else cf.crossJoin(F.broadcast(totals))
-    return joined.where(F.col("cf") >= F.lit(share) * F.col("_total")).select(
-        *by, "term", F.col("cf").cast("long").alias("cf_estimate"))
+    # A sketch of m places, filled to three quarters, is off by at most 3.5 / m of all rows.
+    tracked = int(0.75 * 3.5 / (share / 8))
+    found = token_rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_total"),
+                                        F.expr(f"approx_top_k(term, {int(2 / share)}, {tracked})").alias("_terms"))
+    terms = found.select(*by, "_total", F.explode("_terms").alias("_found"))
+    return terms.where(F.col("_found.count") >= 0.75 * share * F.col("_total")).select(
+        *by, F.col("_found.item").alias("term"), F.col("_found.count").alias("cf_estimate"))

@@ -175,7 +175,8 @@ def explained_search_of_corpora(spark: SparkSession, folder: str, query: str = F
 
 def union_of_corpora_index(spark: SparkSession, folder: str, corpus_ids=(2, 3)) -> DataFrame:
     """Several corpus folders indexed together as one corpus: equal names merge across them."""
-    texts = corpus_texts(read_table(spark, folder, "corpus_files")).where(F.col("corpus_id").isin(*corpus_ids))
+    # A path belongs to one corpus, so the other corpora are dropped before versions are compared.
+    texts = corpus_texts(read_table(spark, folder, "corpus_files").where(F.col("corpus_id").isin(*corpus_ids)))
     counts = w.term_counts(tok.tokens(texts, [DOC], "content"), DOC)
     sizes = w.corpus_size(texts.select(DOC), DOC)
     return w.weigh_counts(counts, w.document_frequency(counts), sizes, DOC)

@@ -36,9 +36,11 @@ def latest_versions(listing: DataFrame) -> DataFrame:
 
 
 def kept_files(listing: DataFrame) -> DataFrame:
-    """Current, visible files: the latest version of each path unless deleted or hidden."""
-    latest = latest_versions(listing)
-    return latest.where((F.col("change_kind") != "delete") & ~is_hidden(F.col("file_name")))
+    """Current, visible files: the latest version of each path unless deleted or hidden.
+
+    A path's name never changes, so hidden files are dropped before versions, and their texts, are shuffled.
+    """
+    return latest_versions(listing.where(~is_hidden(F.col("file_name")))).where(F.col("change_kind") != "delete")
 
 
 def unknown_change_kinds(listing: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ CASES = [
     ("rank_scores", jobs.ranked_score_runs),
     ("counts_export", jobs.count_lines_of_corpora),
     ("postings_roundtrip", jobs.postings_round_trip),
+    ("index_text_backup", jobs.restored_backup),
 ]
 
 
@@ -131,3 +132,18 @@ def test_unknown_change_kinds_are_reported(spark):
     from corpus_search.sources import listing
     rows = spark.createDataFrame([(1, "add"), (2, "rename"), (3, "delete")], "version_id long, change_kind string")
     assert [r.version_id for r in listing.unknown_change_kinds(rows).collect()] == [2]
+
+
+def test_backup_restores_any_characters(spark, scratch):
+    pieces = ["a", "#", "##", "#####", "######x", "a#####b", "\t", "a\tb", "\n", "\r\n", "\\", "\\t", "\\0", "\\h#", " ", " x ", "\ufeff", "\ufeffx", "b#", "é="]
+    rows = [(1 + i % 2, term, doc, i / 7) for i, (term, doc) in enumerate((t, d) for t in pieces for d in pieces)]
+    index = spark.createDataFrame(rows, "corpus_id long, term string, doc_id string, tfidf double")
+    first, second = os.path.join(scratch, "backup"), os.path.join(scratch, "again")
+    jobs.back_up_index(index, first, [1, 2, 3])
+    restored = jobs.restore_index(spark, first)
+    assert sorted(tuple(r) for r in restored.collect()) == sorted(rows)
+    jobs.back_up_index(restored, second)
+    lines = [sorted((r.corpus_id, r.value) for r in spark.read.text(folder).collect()) for folder in (first, second)]
+    assert lines[0] == lines[1] and (1, "a#####a\t0.0") in lines[0] and os.path.isdir(f"{first}/corpus_id=3")
+    with pytest.raises(FileExistsError):
+        jobs.back_up_index(index, first)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from corpus_search.operators import sketches
 from corpus_search.plans import listing_jobs as jobs
 from corpus_search.plans.expected_sql import expected_sql
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 CASES = [
     ("approx_document_frequency", jobs.document_frequency_estimates),
-    ("approx_heavy_terms", jobs.heavy_terms_of_corpora),
     ("exact_duplicate_documents", jobs.exact_duplicates_of_corpora),
     ("inverted_index_lists", jobs.posting_lists_of_corpora),
 ]
@@ -25,6 +25,32 @@ def test_matches_duckdb(spark, data_root, scale, name, job):
     assert_same_rows(spark_rows(result, columns), duckdb_rows(expected_sql(name), folder, columns))
 
 
+def assert_heavy(found, totals, share=0.001):
+    """``found`` and ``totals`` map (corpus, term) to counts; all true counts are known."""
+    sizes = {}
+    for (corpus, _), cf in totals.items():
+        sizes[corpus] = sizes.get(corpus, 0) + cf
+    for key, cf in totals.items():
+        size = sizes[key[0]]
+        assert (key in found) or cf < share * size
+        assert key not in found or (cf >= share / 2 * size and abs(found[key] - cf) <= share / 2 * size)
+    assert found.keys() <= totals.keys()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_heavy_terms_within_bounds(spark, data_root, scale):
+    folder = str(data_root / scale)
+    totals = {(c, t): cf for c, t, cf in duckdb_rows(expected_sql("vocabulary_stats"), folder, ["corpus_id", "term", "cf"])}
+    assert_heavy({(r.corpus_id, r.term): r.cf_estimate for r in jobs.heavy_terms_of_corpora(spark, folder).collect()}, totals)
+
+
+def test_heavy_terms_of_a_vocabulary_beyond_the_sketch(spark):
+    tokens = spark.range(400_000).selectExpr(
+        "1L as corpus_id", "case when id % 5 = 0 then concat('common', id % 300) else concat('rare', id) end as term")
+    totals = {(1, r.term): r["count"] for r in tokens.groupBy("term").count().collect()}
+    assert_heavy({(1, r.term): r.cf_estimate for r in sketches.heavy_terms(tokens).collect()}, totals)
+
+
 def test_vocabulary_size_within_two_percent(spark, tables):
     exact = dict(duckdb_rows(expected_sql("corpus_stats"), tables, ["corpus_id", "n_terms"]))
     for row in jobs.vocabulary_size_estimates(spark, tables).collect():
