@@ -59,13 +59,15 @@ def predict(postings: DataFrame, model: DataFrame, priors: DataFrame,
             doc_keys: Sequence[str] = ("corpus_id", "doc_id"), label: str = "topic") -> DataFrame:
     """``doc_keys..., topic, probability`` for every document with postings.
 
-    Terms outside the training vocabulary are ignored. The probability is the model's
+    Terms outside the training vocabulary are ignored; a document with no other terms gets the most
+    frequent topic. The probability is the model's
     posterior of the chosen topic (softmax of the per-topic log scores).
     """
     likelihood = (postings.join(model, "term")
                   .groupBy(*doc_keys, label).agg(F.sum(F.col("cnt") * F.col("log_prob")).alias("_ll")))
-    scored = likelihood.join(F.broadcast(priors), label).select(
-        *doc_keys, label, (F.col("_ll") + F.col("log_prior")).alias("_score"))
+    every = postings.select(*doc_keys).distinct().crossJoin(F.broadcast(priors))
+    scored = every.join(likelihood, [*doc_keys, label], "left").select(
+        *doc_keys, label, (F.coalesce("_ll", F.lit(0.0)) + F.col("log_prior")).alias("_score"))
     per_doc = scored.groupBy(*doc_keys).agg(
         F.max_by(label, "_score").alias(label), F.max("_score").alias("_best"),
         F.collect_list("_score").alias("_scores"))

@@ -30,13 +30,16 @@ def test_separable_corpus_is_learned(spark):
         for i in range(6):
             rows.append((1, f"{topic}{i}", f"the a {words.split()[i % 3]} {words.split()[(i + 1) % 3]} of"))
             labels.append((1, f"{topic}{i}", topic))
+    # A document of unknown words, and one more label that makes its topic the most frequent.
+    rows += [(1, "cooking6", "pan salt"), (1, "cooking", "nothing known")]
+    labels.append((1, "cooking6", "cooking"))
     corpus = spark.createDataFrame(rows, "corpus_id long, doc_id string, text string")
     counts = w.term_counts(tok.tokens(corpus, ["corpus_id", "doc_id"], "text"), "doc_id", ["corpus_id"])
     labelled = spark.createDataFrame(labels, "corpus_id long, doc_id string, topic string")
     model, priors = classify.train(counts, labelled, list(topics))
     predictions = classify.predict(counts, model, priors)
     got = {r.doc_id: (r.topic, r.probability) for r in predictions.collect()}
-    assert all(got[d][0] == d.rstrip("0123456789") for d in got)
+    assert len(got) == len(rows) and all(got[d][0] == d.rstrip("0123456789") for d in got)
     assert all(0.0 <= p <= 1.0 for _, p in got.values())
 
 
