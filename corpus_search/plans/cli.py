@@ -91,7 +91,7 @@ def rank_scores(spark, scores_path, out):
 def search_and_rank(spark, tables, query, out):
     """Index every corpus (stored under ``out/index``), then write scores and the ranking."""
     build_tables_index(spark, tables, f"{out}/index")
-    export_jobs.write_search(spark, tables, out, query)
+    export_jobs.write_search(spark, tables, out, query, index_store.read_current(spark, f"{out}/index"))
 
 
 def main(argv=None) -> int:

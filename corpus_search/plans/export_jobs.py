@@ -6,14 +6,17 @@ Every writer refuses an existing destination, and corpora without any line still
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_search.operators import postings
+from corpus_search.operators.rank import rank
+from corpus_search.operators.search import search
 from corpus_search.plans import interchange_jobs as ij
 from corpus_search.plans import listing_jobs as lj
 from corpus_search.sources import text_export as te
 from corpus_search.sources import text_import as ti
+from corpus_search.sources.storage import store_stage
 from corpus_search.sources.tables import read_table
 
 
@@ -32,12 +35,17 @@ def write_index(spark: SparkSession, folder: str, dest: str) -> None:
     te.write_lines(ij.index_lines_of_corpora(spark, folder), dest, all_groups=_corpus_ids(spark, folder))
 
 
-def write_search(spark: SparkSession, folder: str, dest: str, query: str = lj.FLAGSHIP_QUERY) -> None:
-    """Scores (document-name order) under ``dest/scores``, then the ranking under ``dest/ranking``."""
+def write_search(spark: SparkSession, folder: str, dest: str, query: str = lj.FLAGSHIP_QUERY,
+                 index: DataFrame | None = None) -> None:
+    """Scores (document-name order) under ``dest/scores``, then the ranking under ``dest/ranking``.
+
+    The index is built from the tables unless a stored one is given; it is searched once.
+    """
     corpora = _corpus_ids(spark, folder)
-    scores = lj.search_corpora(spark, folder, query)
+    index = lj.tfidf_of_corpora(spark, folder) if index is None else index
+    scores = store_stage(search(index, query, lj.DOC, lj.BY), "scores")
     te.write_lines(te.score_lines(scores), f"{dest}/scores", all_groups=corpora)
-    ranked = lj.ranked_search_of_corpora(spark, folder, query)
+    ranked = rank(scores, lj.DOC, lj.BY)
     lines = ranked.select("corpus_id", F.col("position").alias("line_no"),
                           F.concat(F.col("doc_id"), F.lit("\t"), F.col("score").cast("string")).alias("line"))
     te.write_lines(lines, f"{dest}/ranking", all_groups=corpora)

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_search.plans import cli, export_jobs
 from corpus_search.plans import interchange_jobs as jobs
 from corpus_search.plans import listing_jobs
 from corpus_search.plans.expected_sql import expected_sql
@@ -102,7 +103,6 @@ def test_round_trip_of_corpus_index(spark, small_tables, scratch):
 
 
 def test_search_export_writes_every_corpus(spark, small_tables, scratch):
-    from corpus_search.plans import export_jobs
     dest = os.path.join(scratch, "search")
     export_jobs.write_search(spark, small_tables, dest)
     corpora = {r.corpus_id for r in spark.read.parquet(f"{small_tables}/corpora.parquet").collect()}
@@ -118,7 +118,6 @@ def test_search_export_writes_every_corpus(spark, small_tables, scratch):
 
 
 def test_imports_are_stored_with_quarantine(spark, small_tables, scratch):
-    from corpus_search.plans import export_jobs
     dest = os.path.join(scratch, "imports")
     export_jobs.store_imported_term_frequencies(spark, small_tables, dest)
     stored = spark.read.parquet(f"{dest}/postings")
@@ -147,3 +146,12 @@ def test_backup_restores_any_characters(spark, scratch):
     assert lines[0] == lines[1] and (1, "a#####a\t0.0") in lines[0] and os.path.isdir(f"{first}/corpus_id=3")
     with pytest.raises(FileExistsError):
         jobs.back_up_index(index, first)
+
+
+def test_search_and_rank_uses_the_index_it_stores(spark, small_tables, scratch):
+    built, stored = os.path.join(scratch, "built"), os.path.join(scratch, "stored")
+    export_jobs.write_search(spark, small_tables, built)
+    cli.search_and_rank(spark, small_tables, "the license", stored)
+    for part in ("scores", "ranking"):
+        texts = [sorted((r.corpus_id, r.value.split("\t")[0]) for r in spark.read.text(f"{out}/{part}").collect()) for out in (built, stored)]
+        assert texts[0] == texts[1] and texts[0]
