@@ -1,50 +1,53 @@
 """Fuzzy line deduplication: keeps one occurrence of every group of nearly equal lines.
 
-Lines are normalised (lower case, digits as 0, punctuation as spaces, letters of scripts written
-without spaces as a word each). Two lines are linked when their word edit distance is at most a
-fifth of the longer line's words. An edit touches at most two pairs of neighbouring words, so such
-lines share one of their rarest word pairs, counting one more than edits can touch: each line is
-filed under that many, and no link is lost. Each edit also changes at most two bits of a parity
-fingerprint of the words, which discards most lines that share a pair by chance. Of each connected
-group the occurrence in the smallest document id, and there the earliest line, stays. Equal lines
-are one entry, so a line that stands in a third of all documents costs one comparison, not one a copy.
-
-Very short lines are always kept: headings and list items repeat by nature.
+Lines are normalised (lower case, punctuation as spaces, letters of scripts written without spaces
+as a word each). Lines that are then equal are one entry, whatever their length, so a line that
+stands in a third of all documents costs one comparison, not one a copy.
+
+Two entries are linked when their word edit distance is at most a tenth of the longer one's words.
+They are found by SimHash, which sets a bit where most word hashes have it. A line has a fingerprint
+of all its words and one block for each of several stretches of five words, taken from both ends
+inwards. There are more stretches than edits that the limit allows, so by the pigeonhole principle
+edits leave at least one block as it was, and counting from both ends keeps blocks in step on one side of
+added and missing words. Entries that share a block are compared by their whole fingerprints, and
+those that are not far apart by edit distance. Only two or more words added or missing near both ends
+can hide a link.
+
+Of each connected group the occurrence in the smallest document id, and there the earliest line, stays.
+Lines without letters or digits always stay.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from corpus_search.operators.components import connected_components
 from corpus_search.sources.storage import store_stage
 
-# A line is compared if it has so many words, or so many bytes of letters.
-LEAST_WORDS = 5
-LEAST_LETTERS = 8
-LEAST_SIMILARITY = 0.8
+LEAST_SIMILARITY = 0.9
 # Words a line has for each edit that LEAST_SIMILARITY allows.
-WORDS_PER_EDIT = 5
+WORDS_PER_EDIT = 10
+BLOCK_WORDS = 5
+# Lines at the limit differ in about 9 of the 64 bits of their fingerprints, unrelated ones in 32.
+MOST_DIFFERING_BITS = 20
 
-# Word pairs are ordered by their number in so many documents, counted in this many buckets.
-COUNTED_DOCUMENTS = 10_000
-BUCKETS = 2**20
-# Documents whose words are handled together.
+# Documents, and words, that are handled together.
 AT_ONCE = 64
+WORDS_AT_ONCE = 2**15
 
-_PLAIN = bytes(b if b > 127 or chr(b).isalpha() or b == 10 else 48 if chr(b).isdigit() else 32 for b in range(256))
+_PLAIN = bytes(b if b > 127 or chr(b).isalnum() or b == 10 else 32 for b in range(256))
 _WIDE_MARKS = re.compile("[\u3000-\u3003\u3008-\u3011\u3014-\u301f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 # Thai to Tibetan, Burmese, Khmer, kana and Chinese characters.
 _UNSPACED = re.compile("([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
                        "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])")
-LINES = "array<struct<line:int,name:binary,size:int,low:long,high:long,pairs:array<long>>>"
+PRINTS = [("line", pa.int32()), ("name", pa.binary()), ("size", pa.int32()), ("bits", pa.int64()), ("blocks", pa.list_(pa.int64()))]
+LINES = "array<struct<line:int,name:binary,size:int,bits:long,blocks:array<long>>>"
 
 
 def normalised(text: str) -> list[list[bytes]]:
@@ -55,77 +58,58 @@ def normalised(text: str) -> list[list[bytes]]:
     return [line.split() for line in text.encode("utf-8", "replace").translate(_PLAIN).split(b"\n")]
 
 
-def _is_compared(words: list[bytes]) -> bool:
-    return len(words) >= LEAST_WORDS or sum(len(w) - w.count(b"0") for w in words) >= LEAST_LETTERS
-
-
-def _word_pairs(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words, and of each pair of neighbours with the number of its line."""
-    hashes = np.array([xxh3_64_intdigest(w) for words in lines for w in words], np.uint64)
-    line = np.repeat(np.arange(len(lines)), [len(words) for words in lines])
-    pairs = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ hashes[1:]
-    pairs = (pairs ^ (pairs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    inside = line[:-1] == line[1:]
-    return hashes, pairs[inside], line[:-1][inside]
-
-
-def pair_counts(texts: DataFrame) -> np.ndarray:
-    """How often word pairs occur in a sample of ``texts`` (``text``), by the first bits of their hashes."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                pairs = _word_pairs(normalised(text.as_py() or ""))[1]
-                np.add.at(total, (pairs // np.uint64(2**64 // BUCKETS)).astype(np.int64), 1)
-        often = np.flatnonzero(total > 1)
-        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(total[often])], ["bucket", "n"])
-
-    part = min(1.0, COUNTED_DOCUMENTS / max(1, texts.count()))
-    found = texts.select("text").sample(part, 1).mapInArrow(counted, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(BUCKETS, np.uint16)
-    counts[found["bucket"].to_numpy()] = np.minimum(found["n"].to_numpy(), 2**15 - 1)
-    return counts
-
-
-def fingerprints(lines: list[list[bytes]], counts: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
-    """Two halves of the parity bits and the rarest word pairs of each line (all lines have words).
-
-    A pair is its count followed by bits of its hash, so that their order is the same in all lines.
-    Beside the pairs that edits of the line can touch, one more is given.
-    """
+def whole_fingerprints(hashes: np.ndarray, starts: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """SimHash of each line: bits set in more than half of its words' ``hashes``."""
+    total = np.zeros((len(starts), 64), np.int32)
+    for at in range(0, len(hashes), WORDS_AT_ONCE):  # keeps the unpacked bits of long lines small
+        part = hashes[at:at + WORDS_AT_ONCE]
+        first, last = np.searchsorted(starts, at, "right") - 1, np.searchsorted(starts, at + len(part))
+        bits = np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        total[first:last] += np.add.reduceat(bits, np.maximum(starts[first:last] - at, 0), axis=0, dtype=np.int32)
+    return np.packbits(2 * total > size[:, None], axis=1, bitorder="little").view(np.int64).ravel()
+
+
+def block_fingerprints(hashes: np.ndarray, starts: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """SimHash of stretches of BLOCK_WORDS words from both ends of each line, and the number of
+    these for each line: one more than its edits (a word that is missing in it may be one)."""
+    edits = (size + 1) // WORDS_PER_EDIT
+    a_side = np.where(edits > 0, edits // 2 + 1, 0)
+    line = np.repeat(np.arange(len(size)), a_side)
+    inwards = BLOCK_WORDS * (np.arange(len(line)) - np.repeat(np.cumsum(a_side) - a_side, a_side))
+    begin = np.stack([starts[line] + inwards, starts[line] + size[line] - inwards - BLOCK_WORDS], axis=1).ravel()
+    a, b, c, d, e = (hashes[np.minimum(begin + i, len(hashes) - 1)] for i in range(BLOCK_WORDS))
+    # Majority of five for all 64 bits at once: two sums of three bits, each with its carry.
+    odd, carry = a ^ b ^ c, a & b | a & c | b & c
+    last, more = odd ^ d ^ e, odd & d | odd & e | d & e
+    return (carry & more | (carry ^ more) & last).view(np.int64), 2 * a_side
+
+
+def print_lines(texts: list[str]) -> tuple[list[int], pa.StructArray]:
+    """How many lines with words each text has, and PRINTS of them all."""
+    found = [[(i, words) for i, words in enumerate(normalised(text)) if words] for text in texts]
+    numbers = [i for lines in found for i, _ in lines]
+    lines = [words for lines in found for _, words in lines]
     if not lines:
-        return []
-    hashes, pairs, line = _word_pairs(lines)
+        return [0] * len(texts), pa.array([], pa.struct(PRINTS))
+    hashes = np.array([xxh3_64_intdigest(w) for words in lines for w in words], np.uint64)
     size = np.array([len(words) for words in lines])
     starts = np.cumsum(size) - size
-    bits, upper = np.uint64(1) << (hashes & np.uint64(63)), (hashes & np.uint64(64)) > 0
-    low, high = (np.bitwise_xor.reduceat(np.where(half, bits, np.uint64(0)), starts).view(np.int64) for half in (~upper, upper))
-    count = counts[(pairs // np.uint64(2**64 // BUCKETS)).astype(np.int64)].astype(np.uint64)
-    keys = (count << np.uint64(48) | pairs & np.uint64(2**48 - 1)).view(np.int64)
-    keys = keys[np.lexsort((keys, line))]
-    # A line one word short of another edit may be compared with one that has the word.
-    touched = 2 * (size // WORDS_PER_EDIT) + (size % WORDS_PER_EDIT == WORDS_PER_EDIT - 1)
-    begin = starts - np.arange(len(size))
-    return [(a, b, np.unique(keys[i:i + n + 1]) if n else keys[:0])
-            for a, b, i, n in zip(low.tolist(), high.tolist(), begin.tolist(), touched.tolist())]
+    blocks, count = block_fingerprints(hashes, starts, size)
+    columns = [pa.array(numbers, pa.int32()), pa.array([xxh3_128_digest(b" ".join(words)) for words in lines], pa.binary()),
+               pa.array(size, pa.int32()), pa.array(whole_fingerprints(hashes, starts, size)),
+               pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32()), pa.array(blocks))]
+    return [len(lines) for lines in found], pa.StructArray.from_arrays(columns, fields=[pa.field(*f) for f in PRINTS])
 
 
-def line_prints(text: Column, counts: np.ndarray) -> Column:
-    """Number, digest and fingerprints of every line that is compared."""
+def line_prints(text: Column) -> Column:
+    """Number, digest and fingerprints of every line with words."""
 
     @F.arrow_udf(returnType=LINES)
     def printed(texts: pa.Array) -> pa.Array:
-        rows = []
-        for at in range(0, len(texts), AT_ONCE):
-            found = [[(i, words) for i, words in enumerate(normalised(t.as_py() or "")) if _is_compared(words)]
-                     for t in texts[at:at + AT_ONCE]]
-            prints = iter(fingerprints([words for lines in found for _, words in lines], counts))
-            rows += [[{"line": i, "name": xxh3_128_digest(b" ".join(words)), "size": len(words), "low": low, "high": high,
-                       "pairs": pairs} for (i, words), (low, high, pairs) in zip(lines, prints)] for lines in found]
-        return pa.array(rows, pa.list_(pa.struct([
-            ("line", pa.int32()), ("name", pa.binary()), ("size", pa.int32()), ("low", pa.int64()), ("high", pa.int64()),
-            ("pairs", pa.list_(pa.int64()))])))
+        parts = [print_lines([t.as_py() or "" for t in texts[at:at + AT_ONCE]]) for at in range(0, len(texts), AT_ONCE)]
+        ends = np.cumsum([0, *(n for counts, _ in parts for n in counts)])
+        rows = pa.concat_arrays([rows for _, rows in parts]) if parts else pa.array([], pa.struct(PRINTS))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
 
     return printed(text)
 
@@ -157,24 +141,24 @@ def are_similar(a: list[bytes], b: list[bytes], least: float = LEAST_SIMILARITY)
 def _similar(a: Column, b: Column) -> Column:
     @F.arrow_udf(returnType="boolean")
     def compared(first: pa.Array, second: pa.Array) -> pa.Array:
-        return pa.array([are_similar(normalised(x)[0], normalised(y)[0])
-                         for x, y in zip(first.to_pylist(), second.to_pylist())], pa.bool_())
+        return pa.array([are_similar(normalised(x.as_py())[0], normalised(y.as_py())[0]) for x, y in zip(first, second)], pa.bool_())
 
     return compared(a, b)
 
 
-def _may_be_similar(a: str, b: str) -> Column:
-    """False only where sizes or parity bits need more edits than the longer line allows."""
-    edits = F.floor(F.greatest(f"{a}.size", f"{b}.size") / WORDS_PER_EDIT)
-    differing = [F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("low", "high")]
-    return (F.abs(F.col(f"{a}.size") - F.col(f"{b}.size")) <= edits) & (differing[0] + differing[1] <= 2 * edits)
+def _may_be_similar() -> Column:
+    """Whether the sizes of ``a`` and ``b`` allow so few edits and their fingerprints make them likely."""
+    edits = F.floor(F.greatest("a.size", "b.size") / WORDS_PER_EDIT)
+    return ((F.abs(F.col("a.size") - F.col("b.size")) <= edits)
+            & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= MOST_DIFFERING_BITS))
 
 
 def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """``a, b``: ids of those ``pairs`` (``a, b, at_a, at_b``) that are nearly equal."""
-    pairs = store_stage(pairs.distinct(), "lines")
-    places = pairs.select(F.explode(F.array("at_a", "at_b")).alias("at")).distinct().select(F.col("at.doc").alias("doc"), "at")
-    lines = store_stage(places.join(documents, "doc").select("at", F.split("text", "\n")[F.col("at.line")].alias("line"))
+    """``a, b``: ids of those ``pairs`` of joined entries that are nearly equal."""
+    pairs = store_stage(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.first").alias("at_a"),
+                                     F.col("b.first").alias("at_b")).distinct(), "lines")
+    places = pairs.select(F.explode(F.array("at_a", "at_b")).alias("at")).distinct().select("at", "at.doc", "at.copy")
+    lines = store_stage(places.join(documents, ["doc", "copy"]).select("at", F.split("text", "\n")[F.col("at.line")].alias("line"))
                         .dropDuplicates(["at"]), "lines")
     texts = (pairs.join(lines.select(F.col("at").alias("at_a"), F.col("line").alias("line_a")), "at_a")
              .join(lines.select(F.col("at").alias("at_b"), F.col("line").alias("line_b")), "at_b"))
@@ -184,48 +168,47 @@ def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 def _links(entries: DataFrame, documents: DataFrame) -> DataFrame:
     """``a, b``: ids of distinct lines that are nearly equal, enough of them to connect all that are.
 
-    Lines are first compared with one line for each of their word pairs. Only those that this leaves
+    Lines are first compared with one line for each of their blocks. Only those that this leaves
     in different groups are then compared with each other, so many variants of a line make few pairs.
     """
-    marks = entries.select("id", F.struct("id", "size", "low", "high", "first").alias("mark"))
-    same = Window.partitionBy("pair")
-    shared = store_stage(entries.select(F.explode("pairs").alias("pair"), "id")
-                         .select("pair", "id", F.min("id").over(same).alias("least"), F.max("id").over(same).alias("most"))
+    blocks = entries.select(F.explode("blocks").alias("block"), "id", "size", "bits", "first")
+    crowds = store_stage(blocks.groupBy("block").agg(F.min("id").alias("least"), F.max("id").alias("most"))
                          .where("least < most").drop("most"), "lines")
-    ends = [F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.first").alias("at_a"), F.col("b.first").alias("at_b")]
-    stars = (shared.where("id != least").select("id", "least").distinct().join(marks.withColumnRenamed("mark", "b"), "id")
-             .drop("id").join(marks.select(F.col("id").alias("least"), F.col("mark").alias("a")), "least"))
-    near = _linked(stars.where(_may_be_similar("a", "b")).select(*ends), documents)
+    shared = store_stage(blocks.join(crowds, "block"), "lines")
+    a, b = shared.where("id = least").alias("a"), shared.where("id != least").alias("b")
+    near = _linked(a.join(b, (F.col("a.block") == F.col("b.block")) & _may_be_similar()), documents)
     groups = connected_components(near).withColumnRenamed("node", "id")
-    placed = store_stage(marks.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "lines")
-    left = store_stage(shared.select("pair", "id").join(placed, "id").select("pair", "component", "mark.*"), "lines")
+    left = store_stage(shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "lines")
     a, b = left.alias("a"), left.alias("b")
-    apart = (F.col("a.pair") == F.col("b.pair")) & (F.col("a.component") < F.col("b.component"))
-    return near.unionByName(_linked(a.join(b, apart & _may_be_similar("a", "b")).select(*ends), documents))
+    apart = (F.col("a.block") == F.col("b.block")) & (F.col("a.component") < F.col("b.component"))
+    return near.unionByName(_linked(a.join(b, apart & _may_be_similar()), documents))
 
 
 def drop_repeated_lines(documents: DataFrame, doc: str = "doc_id", text: str = "text",
                         removed: str = "n_removed_lines") -> DataFrame:
     """All rows and columns of ``documents``, repeated lines taken out of ``text``, with their number.
 
-    Null texts stay null. Rows that share an id count as one document, so that they lose the same
-    lines; rows without an id stay as they are. ``removed`` must not be a column of ``documents``.
+    Null and empty texts stay as they are, and so do rows without an id. Rows that share both id and
+    text count as one document and lose the same lines; of rows that share only the id each loses its
+    own. The number of lines takes the place of a column that is already named ``removed``.
     """
-    keyed = documents.select(F.col(doc).alias("doc"), F.col(text).alias("text")).where("doc is not null")
-    lines = store_stage(keyed.select("doc", F.explode(line_prints(F.col("text"), pair_counts(keyed))).alias("l")).select("doc", "l.*"),
-                        "lines")
-    first = F.min(F.struct("doc", "line", "size", "low", "high", "pairs"))
-    entries = store_stage(lines.groupBy("name").agg(first.alias("first")).select(
-        F.monotonically_increasing_id().alias("id"), "name", F.struct("first.doc", "first.line").alias("first"), "first.size", "first.low", "first.high", "first.pairs"), "lines")
+    keyed = documents.select(F.col(doc).alias("doc"), F.xxhash64(text).alias("copy"), F.col(text).alias("text")).where("doc is not null")
+    lines = store_stage(keyed.select("doc", "copy", F.explode(line_prints(F.col("text"))).alias("l")).select("doc", "copy", "l.*"), "lines")
+    entries = store_stage(
+        lines.groupBy("name").agg(F.min(F.struct("doc", "copy", "line", "size", "bits", "blocks")).alias("f"), F.count(F.lit(1)).alias("n"))
+        .select(F.monotonically_increasing_id().alias("id"), "name", "n", F.struct("f.doc", "f.copy", "f.line").alias("first"),
+                "f.size", "f.bits", "f.blocks"), "lines")
     linked = connected_components(_links(entries, keyed)).withColumnRenamed("node", "id")
-    grouped = store_stage(entries.join(linked, "id", "left").select(
-        "name", F.coalesce("component", "id").alias("component"), "first"), "lines")
+    grouped = store_stage(entries.select("id", "name", "n", "first").join(linked, "id", "left").where("n > 1 or component is not null")
+                          .select("name", F.coalesce("component", "id").alias("component"), "first"), "lines")
     stay = store_stage(grouped.groupBy("component").agg(F.min("first").alias("stays")), "lines")
     named = store_stage(grouped.join(stay, "component").select("name", "stays"), "lines")
-    gone = (lines.join(named, "name").where((F.col("doc") != F.col("stays.doc")) | (F.col("line") != F.col("stays.line")))
-            .groupBy("doc").agg(F.collect_set("line").alias("_gone")).withColumnRenamed("doc", "_doc"))
-    joined = documents.join(gone, documents[doc] == F.col("_doc"), "left")
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    return (joined.withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(kept))
-            .withColumn(removed, F.greatest(F.coalesce(F.size("_gone"), F.lit(0)), F.lit(0)).cast("long"))
-            .select(*documents.columns, removed))
+    gone = (lines.select("name", "doc", "copy", "line").join(named, "name").where(F.struct("doc", "copy", "line") != F.col("stays"))
+            .groupBy("doc", "copy").agg(F.collect_set("line").alias("gone")))
+    rows = documents.select(F.struct("*").alias("row"), F.col(doc).alias("doc"), F.xxhash64(text).alias("copy"))
+    before = F.col("row")[text]
+    kept = F.array_join(F.filter(F.split(before, "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
+    after = F.when(F.col("gone").isNull(), before).otherwise(kept)
+    return rows.join(store_stage(gone, "lines"), ["doc", "copy"], "left").select(
+        *[(after if c == text else F.col("row")[c]).alias(c) for c in documents.columns if c != removed],
+        F.greatest(F.coalesce(F.size("gone"), F.lit(0)), F.lit(0)).cast("long").alias(removed))
