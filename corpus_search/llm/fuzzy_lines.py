@@ -36,6 +36,9 @@ WORDS_PER_EDIT = 10
 BLOCK_WORDS = 5
 # Lines at the limit differ in about 9 of the 64 bits of their fingerprints, unrelated ones in 32.
 MOST_DIFFERING_BITS = 20
+# Odd factors that make a word count as another one at each place of a block: a block that repeats a
+# common word would otherwise have that word's bits alone.
+PLACES = tuple(np.uint64(2 * 0x1E3779B97F4A7C15 * (i + 1) % 2**64 | 1) for i in range(BLOCK_WORDS))
 
 # Documents, and words, that are handled together.
 AT_ONCE = 64
@@ -77,7 +80,7 @@ def block_fingerprints(hashes: np.ndarray, starts: np.ndarray, size: np.ndarray)
     line = np.repeat(np.arange(len(size)), a_side)
     inwards = BLOCK_WORDS * (np.arange(len(line)) - np.repeat(np.cumsum(a_side) - a_side, a_side))
     begin = np.stack([starts[line] + inwards, starts[line] + size[line] - inwards - BLOCK_WORDS], axis=1).ravel()
-    a, b, c, d, e = (hashes[np.minimum(begin + i, len(hashes) - 1)] for i in range(BLOCK_WORDS))
+    a, b, c, d, e = (hashes[begin + i] * PLACES[i] for i in range(BLOCK_WORDS))
     # Majority of five for all 64 bits at once: two sums of three bits, each with its carry.
     odd, carry = a ^ b ^ c, a & b | a & c | b & c
     last, more = odd ^ d ^ e, odd & d | odd & e | d & e
@@ -157,9 +160,12 @@ def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """``a, b``: ids of those ``pairs`` of joined entries that are nearly equal."""
     pairs = store_stage(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.first").alias("at_a"),
                                      F.col("b.first").alias("at_b")).distinct(), "lines")
-    places = pairs.select(F.explode(F.array("at_a", "at_b")).alias("at")).distinct().select("at", "at.doc", "at.copy")
-    lines = store_stage(places.join(documents, ["doc", "copy"]).select("at", F.split("text", "\n")[F.col("at.line")].alias("line"))
-                        .dropDuplicates(["at"]), "lines")
+    # One short row for each document, so that whole texts move only where even these are many.
+    wanted = store_stage(pairs.select(F.explode(F.array("at_a", "at_b")).alias("at")).groupBy("at.doc", "at.copy")
+                         .agg(F.collect_set("at.line").alias("wanted")), "lines")
+    lines = store_stage(documents.join(wanted, ["doc", "copy"]).select("doc", "copy", "wanted", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+                        .where(F.array_contains("wanted", F.col("line")))
+                        .select(F.struct("doc", "copy", "line").alias("at"), F.col("words").alias("line")).dropDuplicates(["at"]), "lines")
     texts = (pairs.join(lines.select(F.col("at").alias("at_a"), F.col("line").alias("line_a")), "at_a")
              .join(lines.select(F.col("at").alias("at_b"), F.col("line").alias("line_b")), "at_b"))
     return store_stage(texts.where(_similar(F.col("line_a"), F.col("line_b"))).select("a", "b"), "lines")
@@ -171,10 +177,11 @@ def _links(entries: DataFrame, documents: DataFrame) -> DataFrame:
     Lines are first compared with one line for each of their blocks. Only those that this leaves
     in different groups are then compared with each other, so many variants of a line make few pairs.
     """
-    blocks = entries.select(F.explode("blocks").alias("block"), "id", "size", "bits", "first")
+    blocks = entries.select(F.explode("blocks").alias("block"), "id")
     crowds = store_stage(blocks.groupBy("block").agg(F.min("id").alias("least"), F.max("id").alias("most"))
                          .where("least < most").drop("most"), "lines")
-    shared = store_stage(blocks.join(crowds, "block"), "lines")
+    crowded = store_stage(blocks.join(crowds, "block"), "lines")
+    shared = store_stage(crowded.join(entries.select("id", "size", "bits", "first"), "id"), "lines")
     a, b = shared.where("id = least").alias("a"), shared.where("id != least").alias("b")
     near = _linked(a.join(b, (F.col("a.block") == F.col("b.block")) & _may_be_similar()), documents)
     groups = connected_components(near).withColumnRenamed("node", "id")
