@@ -15,6 +15,8 @@ nothing more. With the parameters below, of random pairs of 64 dimensions at the
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,8 +30,16 @@ CODES = 8
 CODEWORDS = 40
 # Cosine with a direction, times the square root of the dimensions, from which a vector passes.
 CAP = 2.9
+# With few dimensions that would leave caps too small for two vectors at the limit to share one.
+NARROW_CAPS = {2: 0.9, 4: 0.92, 8: 0.82, 12: 0.72, 16: 0.65, 24: 0.59}
+
+
+def cap_limit(dimensions: int, cap: float = CAP) -> float:
+    """Cosine with a direction from which a vector passes its filter."""
+    return min(cap / np.sqrt(dimensions), float(np.interp(dimensions, list(NARROW_CAPS), list(NARROW_CAPS.values()))))
 
 
+@lru_cache(CODES)
 def codewords(dimensions: int, count: int = CODEWORDS, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     """Random codewords for both halves, behind one random rotation, as columns.
 
@@ -47,7 +57,7 @@ def codewords(dimensions: int, count: int = CODEWORDS, seed: int = 7) -> tuple[n
 
 def passed_filters(vectors: np.ndarray, code: tuple[np.ndarray, np.ndarray], cap: float = CAP) -> list[np.ndarray]:
     """Numbers of all filters of a code that each row of ``vectors`` (unit vectors) passes."""
-    limit = cap / np.sqrt(vectors.shape[1])
+    limit = cap_limit(vectors.shape[1], cap)
     found = []
     for a, b in zip(vectors @ code[0], vectors @ code[1]):
         order = np.argsort(-b)
@@ -78,6 +88,10 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & ~bad & F.exists(vector, lambda v: v != 0)
 
 
+def _product(a: str, b: str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
 def near_vectors(embeddings: DataFrame, vec: str = "vec_id", vector: str = "embedding", label: str = "label",
                  least_cosine: float = LEAST_COSINE, count: int = CODEWORDS, cap: float = CAP) -> DataFrame:
     """``vec, n_links, component_id, kept`` for every row.
@@ -95,11 +109,11 @@ def near_vectors(embeddings: DataFrame, vec: str = "vec_id", vector: str = "embe
         F.min("name").alias("name"), F.count(F.lit(1)).alias("copies")), "caps")
     links = None
     for size in sorted(r[0] for r in entries.select(F.size("v")).distinct().collect()):
-        norm = F.sqrt(sum((F.col("v")[i] * F.col("v")[i] for i in range(size)), F.lit(0.0)))
+        norm = F.sqrt(_product("v", "v"))
         own = entries.where(F.size("v") == size).withColumn("norm", norm)
         keyed = own.withColumn("filter", F.explode(filters_of(F.col("v"), size, count, cap)))
         a, b = keyed.alias("a"), keyed.alias("b")
-        cosine = sum((F.col("a.v")[i] * F.col("b.v")[i] for i in range(size)), F.lit(0.0)) / (F.col("a.norm") * F.col("b.norm"))
+        cosine = _product("a.v", "b.v") / (F.col("a.norm") * F.col("b.norm"))
         found = (a.join(b, (F.col("a.label") == F.col("b.label")) & (F.col("a.filter") == F.col("b.filter"))
                         & (F.col("a.name") < F.col("b.name")) & (cosine >= least_cosine))
                  .select(F.col("a.name").alias("a"), F.col("b.name").alias("b"),

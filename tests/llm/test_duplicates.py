@@ -141,6 +141,20 @@ def test_vectors_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in [*range(200, 206), 300])
 
 
+def test_vectors_of_any_width_are_linked(spark):
+    rng, rows, widths = np.random.default_rng(9), [], (4, 8, 16, 768)
+    for label, width in enumerate(widths):
+        a, b = rng.standard_normal((2, 40, width))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        b -= (a * b).sum(axis=1, keepdims=True) * a
+        near = 0.94 * a + np.sqrt(1 - 0.94**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+        # Each pair has a label of its own, so that other vectors of few dimensions do not join it.
+        rows += [(len(rows) + i, v, f"{label}-{i // 2}") for i, v in enumerate(np.stack([a, near], axis=1).reshape(80, width).tolist())]
+    got = spherical_caps.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
+    for at in range(len(widths)):
+        assert sum(r.n_links for r in got if r.vec_id // 80 == at) >= 0.9 * 80
+
+
 def test_empty_tables(spark):
     none = documents(spark, []).limit(0)
     assert repeated_passages.remove_repeats(none).count() == 0
