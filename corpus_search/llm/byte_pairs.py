@@ -16,7 +16,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,10 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # emptied and filled anew, which changes nothing but speed.
 REMEMBERED_WORDS = 400_000
 REMEMBERED_PAIRS = 1_000_000
+# Characters of text whose new words are encoded together (a longer text on its own).
+CHARACTERS_AT_ONCE = 4_000_000
+# Bytes up to which a piece is encoded together with others.
+SHORT_PIECE = 32
 
 
 @dataclass(frozen=True)
@@ -67,6 +73,8 @@ class PrefixEncoder:
         self.ranks = ranks
         self.token = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        self._lengths = np.zeros(max(self.token) + 1, np.int64)
+        self._lengths[list(self.token)] = list(map(len, self.token.values()))
         self._edges: dict[bytes, tuple] = {}
         self._pairs: dict[int, bool] = {}
         # What the last bytes read can still become: the longest ending that starts some token.
@@ -75,6 +83,11 @@ class PrefixEncoder:
         self._number = {ending: number for number, ending in enumerate(self._ending)}
         self._steps: dict[int, int] = {}
         self._complete: dict[int, tuple] = {}
+        # The same for all endings in one array: where the tokens that end each one begin, longest first.
+        ending_tokens = [[ranks[part] for start in range(len(ending)) if (part := ending[start:]) in ranks]
+                         for ending in self._ending]
+        self._longest_choice = np.cumsum([0, *map(len, ending_tokens[:-1])])
+        self._choices = np.fromiter(chain.from_iterable(ending_tokens), np.int64)
 
     def _step(self, ending: int, byte: int) -> int:
         longer = self._ending[ending] + bytes([byte])
@@ -146,6 +159,63 @@ class PrefixEncoder:
             end -= len(self.token[last[end - 1]])
         return found[::-1]
 
+    def _known_pairs(self, previous: np.ndarray, token: np.ndarray) -> np.ndarray:
+        keys, place = np.unique(previous << 32 | token, return_inverse=True)
+        known = map(self._pairs.get, keys.tolist())
+        return np.array([self._may_follow(key >> 32, key & 0xFFFFFFFF) if fits is None else fits
+                         for key, fits in zip(keys.tolist(), list(known))], bool)[place]
+
+    def encode_together(self, texts: Iterable[str]) -> dict[str, bytes]:
+        """Encodings of many pieces as little-endian 32-bit ids.
+
+        Fills the tables of all pieces at once, a byte further at each step. Pieces that start alike
+        share their entries up to where they part: in sorted order, one piece of each run is worked on.
+        """
+        texts = sorted(texts)  # the order of code points is that of their UTF-8 bytes
+        short = [text.encode("utf-8", "replace") for text in texts]
+        size = np.fromiter(map(len, short), np.int64, len(short))
+        found = {}
+        if len(size) and size.max() > SHORT_PIECE:
+            found = {texts[i]: np.array(self.encode(short[i]), "<i4").tobytes() for i in np.flatnonzero(size > SHORT_PIECE)}
+            texts, short = ([x[i] for i in np.flatnonzero(size <= SHORT_PIECE)] for x in (texts, short))
+            size = size[size <= SHORT_PIECE]
+        if not short:
+            return found
+        data = np.ascontiguousarray(np.array(short, f"S{size.max()}").view(np.uint8).reshape(len(short), -1).T)
+        last = np.zeros(data.shape, np.int32)
+        ending = np.zeros(len(short), np.int64)
+        parts = np.ones(len(short), bool)  # from the piece before, by now
+        parts[1:] = False
+        for at in range(len(data)):
+            parts[1:] |= (data[at, 1:] != data[at, :-1]) | (size[:-1] == at)
+            rows = np.flatnonzero(parts & (size > at))
+            keys, place = np.unique(ending[rows] << 8 | data[at, rows], return_inverse=True)
+            stepped = np.array([self._steps.get(key) or self._step(key >> 8, key & 255) for key in keys.tolist()])
+            stepped = stepped[place]
+            chosen, open_, choice = np.zeros(len(rows), np.int64), np.arange(len(rows)), self._longest_choice[stepped]
+            while len(open_):
+                token = self._choices[choice]
+                length = self._lengths[token]
+                fits = length == at + 1
+                apart = np.flatnonzero(~fits)
+                fits[apart] = self._known_pairs(last[at - length[apart], rows[open_[apart]]].astype(np.int64), token[apart])
+                chosen[open_[fits]] = token[fits]
+                open_, choice = open_[~fits], choice[~fits] + 1
+            run = np.cumsum(np.bincount(rows, minlength=len(short))) - 1
+            last[at], ending = chosen[run], stepped[run]
+        return found | dict(zip(texts, self._read_back(last, size)))
+
+    def _read_back(self, last: np.ndarray, size: np.ndarray) -> list[bytes]:
+        width, n = last.shape
+        ids, count, left, rows = np.zeros((n, width), "<i4"), np.zeros(n, np.int64), size.copy(), np.arange(n)
+        while len(rows):
+            count[rows] += 1
+            token = ids[rows, width - count[rows]] = last[left[rows] - 1, rows]
+            left[rows] -= self._lengths[token]
+            rows = rows[left[rows] > 0]
+        stored, ends = ids.tobytes(), 4 * width * np.arange(1, n + 1)
+        return [stored[start:end] for start, end in zip((ends - 4 * count).tolist(), ends.tolist())]
+
     def encode(self, data: bytes) -> list[int]:
         whole = self.ranks.get(data)
         if whole is not None:
@@ -201,30 +271,48 @@ class _Words(dict):
         return np.array([i for piece in self.pieces(text) for i in encode(piece.encode("utf-8", "replace"))],
                         dtype="<i4").tobytes()
 
-    def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= REMEMBERED_WORDS:
+    def _learn(self, words: set[str]) -> None:
+        """Remember how ``words`` are encoded; all new ones are encoded together."""
+        new = words.difference(self)
+        if len(self) + len(new) > REMEMBERED_WORDS:
+            again = {word: self[word] for word in words - new}
             self.clear()
-        if not word or word[-1].isspace() or len(word) > 200:
-            found = None
-        elif word[-1] in ".,;:!?" and word[:-1].isalpha():
-            found = self[word[:-1]] + self.ids(word[-1])  # letters and marks are never in one piece
-        else:
-            found = self.ids(word if word[0] == "\n" else " " + word)
-        self[word] = found
-        return found
-
-    def encode_text(self, text: str) -> bytes:
-        """Ids of a whole text. Words between single spaces or line feeds can't share a piece, so
+            self.update(again)
+        apart = []
+        for word in new:
+            if not word or word[-1].isspace():
+                self[word] = None
+            else:
+                apart.append(word)
+        if not apart:
+            return
+        # Split as one text, in which each word begins with its space or line feed and no other piece does.
+        pieces = self.pieces("".join([word if word[0] == "\n" else " " + word for word in apart]))
+        encoded = self.encoder.encode_together(set(pieces))
+        ids = list(map(encoded.__getitem__, pieces))
+        starts = [i for i, piece in enumerate(pieces) if piece[0] in " \n"]
+        for word, start, end in zip(apart, starts, [*starts[1:], len(pieces)], strict=True):
+            self[word] = ids[start] if end == start + 1 else b"".join(ids[start:end])
+
+    def encode_texts(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of whole texts. Words between single spaces or line feeds can't share a piece, so
         their encodings are remembered; other texts are split as a whole."""
-        if not text:
-            return b""
-        if not self.any_pattern:
-            first, *others = text.replace("\n", " \n").split(" ")
-            if first and not first[-1].isspace():
+        if self.any_pattern:
+            yield from map(self.ids, texts)
+            return
+        waiting, size, texts = [], 0, iter(texts)
+        while (text := next(texts, None)) is not None or waiting:
+            if text is not None:
+                waiting.append((text, text.replace("\n", " \n").split(" ")))
+                size += len(text)
+                if size < CHARACTERS_AT_ONCE:
+                    continue
+            self._learn(set().union(*(words[1:] for _, words in waiting)))
+            for whole, (first, *others) in waiting:
                 found = list(map(self.__getitem__, others))
-                if None not in found:
-                    return self.ids(first) + b"".join(found)
-        return self.ids(text)
+                apart = first and not first[-1].isspace() and None not in found
+                yield self.ids(first) + b"".join(found) if apart else self.ids(whole)
+            waiting, size = [], 0
 
 
 _WORDS: dict[str, _Words] = {}
@@ -243,13 +331,13 @@ def encode(text: Column, ranks: Ranks) -> Column:
 
     @F.arrow_udf(returnType=ArrayType(IntegerType(), containsNull=False))
     def encoded(texts: pa.Array) -> pa.Array:
-        words = words_of(ranks)
-        parts = [words.encode_text(t.as_py() or "") for t in texts]
+        parts = list(words_of(ranks).encode_texts(t.as_py() or "" for t in texts))
         ends = np.cumsum([0, *map(len, parts)]) // 4
         ids = pa.array(np.frombuffer(b"".join(parts), dtype="<i4"), pa.int32())
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
 
-    return encoded(text)
+    # Otherwise Spark would encode again for each later use of the column.
+    return encoded.asNondeterministic()(text)
 
 
 def count_tokens(text: Column, ranks: Ranks) -> Column:
@@ -257,8 +345,7 @@ def count_tokens(text: Column, ranks: Ranks) -> Column:
 
     @F.arrow_udf(returnType="long")
     def counted(texts: pa.Array) -> pa.Array:
-        words = words_of(ranks)
-        return pa.array([len(words.encode_text(t.as_py() or "")) // 4 for t in texts], pa.int64())
+        return pa.array([len(ids) // 4 for ids in words_of(ranks).encode_texts(t.as_py() or "" for t in texts)], pa.int64())
 
     return counted(text)
 
