@@ -360,3 +360,25 @@ def decode(ids: Column, ranks: Ranks) -> Column:
                         pa.binary())
 
     return decoded(ids)
+
+
+def round_trip_digests(text: Column, ranks: Ranks) -> Column:
+    """``struct<n_tokens, ids, decoded>``: the number of tokens, and SHA-256 digests of their decimal
+    ids (joined by spaces) and of the bytes that they decode to.
+
+    Ids of one text at a time are held, so this takes far less memory than columns of ids and bytes.
+    """
+
+    @F.arrow_udf(returnType="struct<n_tokens:long,ids:string,decoded:string>")
+    def digested(texts: pa.Array) -> pa.Array:
+        words = words_of(ranks)
+        token, rows = words.encoder.token.__getitem__, []
+        for encoded in words.encode_texts(t.as_py() or "" for t in texts):
+            ids = np.frombuffer(encoded, "<i4").tolist()
+            rows.append((len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+                         hashlib.sha256(b"".join(map(token, ids))).hexdigest()))
+        counts, of_ids, decoded = zip(*rows) if rows else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()),
+                                           pa.array(decoded, pa.string())], ["n_tokens", "ids", "decoded"])
+
+    return digested(text)

@@ -48,13 +48,9 @@ def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Encode every document, decode it again, and digest both: equal digests elsewhere show that
     another tokenizer run gave the same ids and that no byte was lost."""
-    ranks = tokenizer(spark)
-    encoded = (read_table(spark, tables, "documents")
-               .select("doc_id", byte_pairs.encode(F.col("text"), ranks).alias("ids")))
-    decoded = encoded.select("doc_id", "ids", byte_pairs.decode(F.col("ids"), ranks).alias("decoded"))
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    digests = byte_pairs.round_trip_digests(F.col("text"), tokenizer(spark))
+    return (read_table(spark, tables, "documents").select("doc_id", digests.alias("d"))
+            .select("doc_id", "d.n_tokens", F.col("d.ids").alias("ids_sha256"), F.col("d.decoded").alias("decoded_sha256")))
 
 
 def judged_quality(spark: SparkSession, tables: str) -> DataFrame:
