@@ -9,9 +9,10 @@ They are found by SimHash, which sets a bit where most word hashes have it. A li
 of all its words and one block for each of several stretches of five words, taken from both ends
 inwards. There are more stretches than edits that the limit allows, so by the pigeonhole principle
 edits leave at least one block as it was, and counting from both ends keeps blocks in step on one side of
-added and missing words. Entries that share a block are compared by their whole fingerprints, and
-those that are not far apart by edit distance. Only two or more words added or missing near both ends
-can hide a link.
+added and missing words. Entries that share a block are compared by their whole fingerprints and by which words
+they hold an odd number of times: an edit changes that for two words at most, so this tells variants of one
+line that are just too far apart without reading them. What is left is compared by edit distance. Only two or
+more words added or missing near both ends can hide a link.
 
 Of each connected group the occurrence in the smallest document id, and there the earliest line, stays.
 Lines without letters or digits always stay.
@@ -39,6 +40,8 @@ MOST_DIFFERING_BITS = 20
 # Odd factors that make a word count as another one at each place of a block: a block that repeats a
 # common word would otherwise have that word's bits alone.
 PLACES = tuple(np.uint64(2 * 0x1E3779B97F4A7C15 * (i + 1) % 2**64 | 1) for i in range(BLOCK_WORDS))
+# Lines of each block that others are compared with before all that are left are.
+CENTRES = 4
 
 # Documents, and words, that are handled together.
 AT_ONCE = 64
@@ -49,8 +52,11 @@ _WIDE_MARKS = re.compile("[\u3000-\u3003\u3008-\u3011\u3014-\u301f\uff01-\uff0f\
 # Thai to Tibetan, Burmese, Khmer, kana and Chinese characters.
 _UNSPACED = re.compile("([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
                        "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])")
-PRINTS = [("line", pa.int32()), ("name", pa.binary()), ("size", pa.int32()), ("bits", pa.int64()), ("blocks", pa.list_(pa.int64()))]
-LINES = "array<struct<line:int,name:binary,size:int,bits:long,blocks:array<long>>>"
+# Columns of 64 bits, each of which tells whether the words that fall on it are odd in number.
+ODD = ("odd_0", "odd_1", "odd_2", "odd_3")
+PRINTS = [("line", pa.int32()), ("name", pa.binary()), ("size", pa.int32()), ("bits", pa.int64()), *((c, pa.int64()) for c in ODD),
+          ("blocks", pa.list_(pa.int64()))]
+LINES = f"array<struct<line:int,name:binary,size:int,bits:long,{','.join(f'{c}:long' for c in ODD)},blocks:array<long>>>"
 
 
 def normalised(text: str) -> list[list[bytes]]:
@@ -72,6 +78,12 @@ def whole_fingerprints(hashes: np.ndarray, starts: np.ndarray, size: np.ndarray)
     return np.packbits(2 * total > size[:, None], axis=1, bitorder="little").view(np.int64).ravel()
 
 
+def odd_words(hashes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """The columns ODD of each line. Two lines differ in at most two of these bits for each edit."""
+    bit, column = np.uint64(1) << (hashes & np.uint64(63)), hashes >> np.uint64(6) & np.uint64(3)
+    return [np.bitwise_xor.reduceat(np.where(column == i, bit, np.uint64(0)), starts).view(np.int64) for i in range(len(ODD))]
+
+
 def block_fingerprints(hashes: np.ndarray, starts: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """SimHash of stretches of BLOCK_WORDS words from both ends of each line, and the number of
     these for each line: one more than its edits (a word that is missing in it may be one)."""
@@ -99,7 +111,7 @@ def print_lines(texts: list[str]) -> tuple[list[int], pa.StructArray]:
     starts = np.cumsum(size) - size
     blocks, count = block_fingerprints(hashes, starts, size)
     columns = [pa.array(numbers, pa.int32()), pa.array([xxh3_128_digest(b" ".join(words)) for words in lines], pa.binary()),
-               pa.array(size, pa.int32()), pa.array(whole_fingerprints(hashes, starts, size)),
+               pa.array(size, pa.int32()), pa.array(whole_fingerprints(hashes, starts, size)), *map(pa.array, odd_words(hashes, starts)),
                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32()), pa.array(blocks))]
     return [len(lines) for lines in found], pa.StructArray.from_arrays(columns, fields=[pa.field(*f) for f in PRINTS])
 
@@ -150,45 +162,57 @@ def _similar(a: Column, b: Column) -> Column:
 
 
 def _may_be_similar() -> Column:
-    """Whether the sizes of ``a`` and ``b`` allow so few edits and their fingerprints make them likely."""
+    """Whether the sizes and odd words of ``a`` and ``b`` allow so few edits and their fingerprints make them likely."""
     edits = F.floor(F.greatest("a.size", "b.size") / WORDS_PER_EDIT)
-    return ((F.abs(F.col("a.size") - F.col("b.size")) <= edits)
-            & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= MOST_DIFFERING_BITS))
+    added = F.abs(F.col("a.size") - F.col("b.size"))
+    differing = [F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in ("bits", *ODD)]
+    return (added <= edits) & (differing[0] <= MOST_DIFFERING_BITS) & (sum(differing[1:]) <= 2 * edits - added)
 
 
-def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``a, b``: ids of those ``pairs`` of joined entries that are nearly equal."""
-    pairs = store_stage(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.first").alias("at_a"),
-                                     F.col("b.first").alias("at_b")).distinct(), "lines")
+    pairs = store_stage(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), "lines")
+    lines = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    return store_stage(lines.where(_similar(F.col("line_a"), F.col("line_b"))).select("a", "b"), "lines")
+
+
+def _texts(entries: DataFrame, documents: DataFrame) -> DataFrame:
+    """``id, line``: the text of each of the ``entries`` (``id, first``), read from its first document."""
     # One short row for each document, so that whole texts move only where even these are many.
-    wanted = store_stage(pairs.select(F.explode(F.array("at_a", "at_b")).alias("at")).groupBy("at.doc", "at.copy")
-                         .agg(F.collect_set("at.line").alias("wanted")), "lines")
-    lines = store_stage(documents.join(wanted, ["doc", "copy"]).select("doc", "copy", "wanted", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-                        .where(F.array_contains("wanted", F.col("line")))
-                        .select(F.struct("doc", "copy", "line").alias("at"), F.col("words").alias("line")).dropDuplicates(["at"]), "lines")
-    texts = (pairs.join(lines.select(F.col("at").alias("at_a"), F.col("line").alias("line_a")), "at_a")
-             .join(lines.select(F.col("at").alias("at_b"), F.col("line").alias("line_b")), "at_b"))
-    return store_stage(texts.where(_similar(F.col("line_a"), F.col("line_b"))).select("a", "b"), "lines")
+    wanted = store_stage(entries.groupBy("first.doc", "first.copy")
+                         .agg(F.map_from_entries(F.collect_set(F.struct("first.line", "id"))).alias("wanted")), "lines")
+    lines = documents.join(wanted, ["doc", "copy"]).select("wanted", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    return store_stage(lines.select(F.col("wanted")[F.col("at")].alias("id"), "line").where("id is not null").dropDuplicates(["id"]), "lines")
 
 
 def _links(entries: DataFrame, documents: DataFrame) -> DataFrame:
     """``a, b``: ids of distinct lines that are nearly equal, enough of them to connect all that are.
 
-    Lines are first compared with one line for each of their blocks. Only those that this leaves
-    in different groups are then compared with each other, so many variants of a line make few pairs.
+    Each block's lines are first compared with one of them, and those that nothing is like yet with
+    other ones that have links. Only lines that this leaves in different groups are compared with each
+    other, so many variants of a line make few pairs.
     """
     blocks = entries.select(F.explode("blocks").alias("block"), "id")
     crowds = store_stage(blocks.groupBy("block").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-                         .where("least < most").drop("most"), "lines")
-    crowded = store_stage(blocks.join(crowds, "block"), "lines")
-    shared = store_stage(crowded.join(entries.select("id", "size", "bits", "first"), "id"), "lines")
-    a, b = shared.where("id = least").alias("a"), shared.where("id != least").alias("b")
-    near = _linked(a.join(b, (F.col("a.block") == F.col("b.block")) & _may_be_similar()), documents)
-    groups = connected_components(near).withColumnRenamed("node", "id")
-    left = store_stage(shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "lines")
+                         .where("least < most").select("block"), "lines")
+    crowded = store_stage(blocks.join(crowds, "block").distinct(), "lines")
+    shared = store_stage(entries.join(crowded.select("id").distinct(), "id", "left_semi").drop("blocks"), "lines")
+    texts = _texts(shared.select("id", "first"), documents)
+    compared = ["id", "size", "bits", *ODD]
+    rows = store_stage(crowded.join(shared.select(*compared), "id"), "lines")
+    left, links = rows.withColumn("has_links", F.lit(False)), None
+    for turn in range(CENTRES):
+        centres = store_stage(left.groupBy("block").agg(F.max(F.struct("has_links", F.xxhash64("id", F.lit(turn)), *compared)).alias("a")), "lines")
+        others = left.where("not has_links").select("block", F.struct(*compared).alias("b"))
+        near = _linked(centres.join(others, "block").where((F.col("a.id") != F.col("b.id")) & _may_be_similar()), texts)
+        links = near if links is None else links.unionByName(near)
+        known = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("has_links", F.lit(True))
+        left = rows.join(known, "id", "left").withColumn("has_links", F.coalesce("has_links", F.lit(False)))
+    groups = connected_components(links).withColumnRenamed("node", "id")
+    left = store_stage(rows.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "lines")
     a, b = left.alias("a"), left.alias("b")
     apart = (F.col("a.block") == F.col("b.block")) & (F.col("a.component") < F.col("b.component"))
-    return near.unionByName(_linked(a.join(b, apart & _may_be_similar()), documents))
+    return links.unionByName(_linked(a.join(b, apart & _may_be_similar()), texts))
 
 
 def drop_repeated_lines(documents: DataFrame, doc: str = "doc_id", text: str = "text",
@@ -202,9 +226,9 @@ def drop_repeated_lines(documents: DataFrame, doc: str = "doc_id", text: str = "
     keyed = documents.select(F.col(doc).alias("doc"), F.xxhash64(text).alias("copy"), F.col(text).alias("text")).where("doc is not null")
     lines = store_stage(keyed.select("doc", "copy", F.explode(line_prints(F.col("text"))).alias("l")).select("doc", "copy", "l.*"), "lines")
     entries = store_stage(
-        lines.groupBy("name").agg(F.min(F.struct("doc", "copy", "line", "size", "bits", "blocks")).alias("f"), F.count(F.lit(1)).alias("n"))
+        lines.groupBy("name").agg(F.min(F.struct("doc", "copy", "line", "size", "bits", *ODD, "blocks")).alias("f"), F.count(F.lit(1)).alias("n"))
         .select(F.monotonically_increasing_id().alias("id"), "name", "n", F.struct("f.doc", "f.copy", "f.line").alias("first"),
-                "f.size", "f.bits", "f.blocks"), "lines")
+                "f.size", "f.bits", *[f"f.{c}" for c in ODD], "f.blocks"), "lines")
     linked = connected_components(_links(entries, keyed)).withColumnRenamed("node", "id")
     grouped = store_stage(entries.select("id", "name", "n", "first").join(linked, "id", "left").where("n > 1 or component is not null")
                           .select("name", F.coalesce("component", "id").alias("component"), "first"), "lines")

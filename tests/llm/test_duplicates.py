@@ -100,6 +100,25 @@ def test_lines_at_the_limit_are_linked_as_by_brute_force(spark):
     assert found <= repeated and len(repeated) > 100 and len(found) >= 0.95 * len(repeated)
 
 
+def test_variants_that_are_too_far_apart_make_few_pairs(spark, monkeypatch):
+    rng, compared, linked = random.Random(12), [], fuzzy_lines._linked
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return linked(pairs, *others)
+
+    monkeypatch.setattr(fuzzy_lines, "_linked", counted)
+    base = [f"word{i}" for i in range(100)]
+    texts = []
+    for v in range(150):
+        line = base.copy()
+        for at in rng.sample(range(100), 8):
+            line[at] = f"other{v}x{at}"
+        texts.append(" ".join(line))
+    removed = fuzzy_lines.drop_repeated_lines(documents(spark, texts)).agg({"n_removed_lines": "sum"}).first()[0]
+    assert removed <= 15 and sum(compared) < 10 * len(texts)
+
+
 def test_copies_of_short_lines_and_of_lines_without_spaces_go(spark):
     chinese = "今天天气很好我们去公园散步"
     texts = ["All rights reserved.", "all rights reserved", "1,234,567.00", "7,654,321.00", "See also", "See also", "---", "---",
