@@ -21,6 +21,7 @@ Lines without letters or digits always stay.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -132,10 +133,14 @@ def line_prints(text: Column) -> Column:
 def are_similar(a: list[bytes], b: list[bytes], least: float = LEAST_SIMILARITY) -> bool:
     """Whether the word edit distance is at most ``1 - least`` of the longer line's length.
 
-    Follows, for a growing number of edits, how far each diagonal of the edit table gets; the time
-    is that of reading the lines plus the square of the edits.
+    Each word that one line has more often than the other takes an edit, which rules most pairs out.
+    For others it follows, for a growing number of edits, how far each diagonal of the edit table gets;
+    the time is that of reading the lines plus the square of the edits.
     """
     allowed = int((1 - least) * max(len(a), len(b)) + 1e-9)
+    words, others = Counter(a), Counter(b)
+    if max((words - others).total(), (others - words).total()) > allowed:
+        return False
     reach = {1: -1}
     for edits in range(allowed + 1):
         further = {}
