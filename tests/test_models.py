@@ -71,6 +71,21 @@ def test_kmeans_assignment_is_converged(spark, small_tables):
     assert {r.corpus_id: r.docs for r in per_corpus.collect()} == expected
 
 
+def test_common_terms_are_not_shuffled_for_cosines(spark, monkeypatch):
+    from corpus_search.operators import cluster
+    monkeypatch.setattr(cluster, "COMMON_TERMS", 3)
+    weights = [(1, f"d{d}", f"t{t}", 1.0 + (d * t) % 5) for d in range(8) for t in range(6) if t < 3 or (d + t) % 3]
+    vectors = cluster.unit_vectors(spark.createDataFrame(weights, "corpus_id long, doc_id string, term string, tfidf double"))
+    marked = cluster.mark_common_terms(vectors)
+    assert {r.term for r in marked.where("common").select("term").distinct().collect()} == {"t0", "t1", "t2"}
+    halves = marked.select("corpus_id", "doc_id", (F.substring("doc_id", 2, 1).cast("int") % 2).alias("cluster")).distinct()
+    found = []
+    for rows in (vectors, marked):
+        cents = cluster.centroids(rows, halves, "doc_id", ["corpus_id"])
+        found.append({(r.doc_id, r.cluster): round(r.cos, 9) for r in cluster.cosines(rows, cents, "doc_id", ["corpus_id"]).collect()})
+    assert found[0] == found[1] and len(found[0]) == 16
+
+
 def test_topic_mixtures_are_distributions(spark, small_tables):
     mixtures, terms_dir = model_jobs.latent_topics(spark, small_tables, k=3)
     rows = mixtures.collect()
