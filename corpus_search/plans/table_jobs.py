@@ -54,11 +54,14 @@ def item_queries_top_documents(index: DataFrame, items: DataFrame, k: int = 10,
                                text: str = "text", doc: str = "doc_id") -> DataFrame:
     """Use each item's text as a keyword query and keep its k best documents.
 
-    ``item, position, doc, score``. Query words come from splitting on single spaces only.
+    ``item, position, doc, score``. Query words come from splitting on single spaces only. Every item meets nearly
+    every document in some common word, so postings are brought together by document first: all scores of a
+    document are then summed in one task, and only each task's k best of an item are shuffled.
     """
     words = (items.select(item, F.explode(query_word_array(F.col(text))).alias("term"))
              .groupBy(item, "term").agg(F.count(F.lit(1)).alias("times")))
-    hits = words.join(index.select("term", doc, "tfidf"), "term")
+    asked = index.select("term", doc, "tfidf").join(words.select("term").distinct(), "term", "left_semi")
+    hits = asked.repartition(doc).join(F.broadcast(words), "term")
     scores = hits.groupBy(item, doc).agg(F.sum(F.col("tfidf") * F.col("times")).alias("score"))
     return top_k(scores, k, doc, [item]).select(item, "position", doc, "score")
 
