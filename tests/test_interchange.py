@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_search.operators import numbering
 from corpus_search.plans import cli, export_jobs
 from corpus_search.plans import interchange_jobs as jobs
 from corpus_search.plans import listing_jobs
@@ -102,6 +103,27 @@ def test_round_trip_of_corpus_index(spark, small_tables, scratch):
     assert joined.count() == safe.count()
 
 
+def test_backups_and_round_trips_sort_once_and_write_nothing_else(spark, scratch, monkeypatch):
+    rows = [(1 + i % 2, f"t{i % 7}", f"d{i:03}", i / 7) for i in range(200)] + [(2, "a\tb", "d", 1.0), (2, "t", "#d", 1.0)]
+    index = spark.createDataFrame(rows, "corpus_id long, term string, doc_id string, tfidf double")
+    monkeypatch.setattr(numbering, "store_stage", lambda *_: pytest.fail("lines are written in order without being numbered"))
+    back = jobs.round_trip_postings(index, os.path.join(scratch, "lines"))
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows[:200])
+    jobs.back_up_index(index, os.path.join(scratch, "backup"))
+    for folder, expected in (("lines", rows[:200]), ("backup", rows)):
+        part = os.path.join(scratch, folder, "corpus_id=1")
+        text = "".join(open(os.path.join(part, n)).read() for n in sorted(os.listdir(part)) if n.startswith("part-"))
+        assert text == "".join(f"{t}#####{d}\t{v}\n" for c, t, d, v in sorted(expected) if c == 1)
+
+
+def test_rows_are_compared_with_their_number(spark):
+    schema = "corpus_id long, term string, doc_id string, tfidf double"
+    saved = [(1, "a", "x", 0.5), (1, "a", "y", 0.25), (1, "a", "y", 0.25)]
+    for restored in (saved[:2], [saved[0], *saved[:2]], [(1, "a", "y", 0.5), *saved[1:]], [(1, "ax", "", 0.5), *saved[1:]], []):
+        assert not jobs.same_rows(spark.createDataFrame(saved, schema), spark.createDataFrame(restored, schema))
+    assert jobs.same_rows(spark.createDataFrame(saved, schema), spark.createDataFrame(saved[::-1], schema))
+
+
 def test_search_export_writes_every_corpus(spark, small_tables, scratch):
     dest = os.path.join(scratch, "search")
     export_jobs.write_search(spark, small_tables, dest)
