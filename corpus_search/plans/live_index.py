@@ -52,7 +52,7 @@ def _write(frame: DataFrame, root: str, table: str, version: str, *order: str) -
     spark = frame.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     (frame.repartitionByRange(partitions, "bucket", *order).sortWithinPartitions("bucket", *order)
-     .write.partitionBy("bucket").parquet(f"{root}/{table}/{version}"))
+     .write.option("compression", "zstd").partitionBy("bucket").parquet(f"{root}/{table}/{version}"))
     return {name.partition("=")[2] for name in storage.list_names(spark, f"{root}/{table}/{version}") if name.startswith("bucket=")}
 
 
@@ -68,12 +68,13 @@ def merge_listing(listing_rows: DataFrame, root: str, buckets: int = BUCKETS) ->
     buckets = manifest["buckets"] if manifest else buckets
     bucket = F.pmod(F.xxhash64("path"), F.lit(buckets)).cast("int").alias("bucket")
     columns = ["corpus_id", "path", "file_name", "version_id", "modified_at", "change_kind"]
-    incoming = storage.store_stage(lst.latest_versions(listing_rows.select(*columns, "content")).select("*", bucket), "listed-files")
-    met = [row.bucket for row in incoming.select("bucket").distinct().collect()]
+    incoming = lst.latest_versions(listing_rows.select(*columns, "content")).select("*", bucket)
+    listed = storage.store_stage(incoming.drop("content"), "listed-files")
+    met = [row.bucket for row in listed.select("bucket").distinct().collect()]
     stored = _read(spark, root, "files", FILES, manifest, met)
     old = stored.select("path", F.struct("modified_at", "version_id").alias("_old"))
     newer = F.col("_old").isNull() | (F.struct("modified_at", "version_id") > F.col("_old"))
-    changed = storage.store_stage(incoming.join(old, "path", "left").where(newer).drop("_old"), "changed-files")
+    changed = storage.store_stage(listed.join(old, "path", "left").where(newer).drop("_old"), "changed-files")
     touched = [row.bucket for row in changed.select("bucket").distinct().collect()]
     if not touched:
         return manifest["version"] if manifest else None
@@ -82,10 +83,11 @@ def merge_listing(listing_rows: DataFrame, root: str, buckets: int = BUCKETS) ->
         return _read(spark, root, table, schema, manifest, touched).join(changed.select("path"), "path", "left_anti").select("*", bucket)
 
     version = version_name()
-    files = unchanged("files", FILES).unionByName(changed.drop("content"))
-    kept = changed.where((F.col("change_kind") != "delete") & ~lst.is_hidden(F.col("file_name")))
+    files = unchanged("files", FILES).unionByName(changed)
+    # Texts are shuffled by path to find the latest ones, and are counted where that brings them.
+    kept = incoming.join(old, "path", "left").where(newer & (F.col("change_kind") != "delete") & ~lst.is_hidden(F.col("file_name")))
     texts = kept.select(*BY, "path", F.col("file_name").alias(DOC), "content")
-    counted = w.term_counts(tok.tokens(texts, [*BY, "path", DOC], "content"), DOC, [*BY, "path"]).select("*", bucket)
+    counted = storage.store_stage(w.term_counts(tok.tokens(texts, [*BY, "path", DOC], "content"), DOC, [*BY, "path"]), "changed-counts").select("*", bucket)
     written = {"files": _write(files, root, "files", version, "path"),
                "counts": _write(unchanged("counts", COUNTS).unionByName(counted), root, "counts", version, *BY, "term", DOC, "path")}
     new = {"version": version, "buckets": buckets}

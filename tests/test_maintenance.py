@@ -82,6 +82,13 @@ def test_a_changed_file_rewrites_only_its_bucket(spark, small_tables, scratch):
     assert live_index.read_counts(spark, root).where("term = 'brand'").isEmpty()
 
 
+def test_merges_store_no_texts(spark, small_tables, scratch, monkeypatch):
+    stages, write = {}, storage.store_stage
+    monkeypatch.setattr(storage, "store_stage", lambda frame, name: stages.update({name: frame.columns}) or write(frame, name))
+    live_index.merge_listing(read_table(spark, small_tables, "corpus_files"), os.path.join(scratch, "slim"))
+    assert stages and not [name for name, columns in stages.items() if "content" in columns]
+
+
 def test_rebuild_counts_changed_texts_anew(spark, scratch):
     root = os.path.join(scratch, "changed")
     for text in ("old words", "fresh text"):
